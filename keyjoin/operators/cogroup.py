@@ -46,7 +46,7 @@ def _tagged_union(
 
 
 def _key_parts(keys: Sequence[str], key_mode: str) -> list:
-    if key_mode == "tuple":
+    if key_mode in ("tuple", "raw"):
         return [F.col(f"{KEY}.{k}").alias(k) for k in keys]
     return [F.col(KEY)]
 

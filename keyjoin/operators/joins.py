@@ -73,7 +73,7 @@ def keyed_join(
     l_side = l_best.select(KEY, F.struct(*[F.col(c).alias(lp + c) for c in columns]).alias("_l"))
     r_side = r_best.select(KEY, F.struct(*[F.col(c).alias(rp + c) for c in right_columns]).alias("_r"))
     joined = l_side.join(r_side, KEY, "full" if how == "full" else how)
-    key_parts = [F.col(f"{KEY}.{k}").alias(k) for k in keys] if key_mode == "tuple" else [F.col(KEY)]
+    key_parts = [F.col(f"{KEY}.{k}").alias(k) for k in keys] if key_mode in ("tuple", "raw") else [F.col(KEY)]
     left_cols = [F.col(f"_l.{lp}{c}").alias(lp + c) for c in columns]
     right_cols = [F.col(f"_r.{rp}{c}").alias(rp + c) for c in right_columns]
     if how == "inner":

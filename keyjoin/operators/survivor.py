@@ -25,7 +25,8 @@ _BEST = "_survivor"
 def with_key(df: DataFrame, keys: Sequence[str], key_mode: str = "tuple") -> DataFrame:
     """Add the composite key column ``join_key``.
 
-    ``key_mode='tuple'`` gives a collision-free struct key; ``'concat'`` gives the
+    ``key_mode='tuple'`` gives a collision-free struct key of the parts as text;
+    ``'raw'`` the same struct with the parts in their own types; ``'concat'`` the
     original job's unescaped ``'<a>#<b>'`` text key. Unknown key columns raise.
     """
     from keyjoin.functions.keys import text_key
@@ -33,9 +34,11 @@ def with_key(df: DataFrame, keys: Sequence[str], key_mode: str = "tuple") -> Dat
     check_columns(df, keys, "key")
     if key_mode == "tuple":
         return df.withColumn(KEY, tuple_key(*keys))
+    if key_mode == "raw":
+        return df.withColumn(KEY, F.struct(*[F.col(k) for k in keys]))
     if key_mode == "concat":
         return df.withColumn(KEY, text_key(*keys))
-    raise ValueError(f"key_mode must be 'tuple' or 'concat', not {key_mode!r}")
+    raise ValueError(f"key_mode must be 'tuple', 'raw' or 'concat', not {key_mode!r}")
 
 
 def one_per_key(
