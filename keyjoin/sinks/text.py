@@ -2,7 +2,9 @@
 
 Writes use a ``REBALANCE`` hint so adaptive execution sizes the files: small
 groups are coalesced and a hot value (one shipper with a tenth of all lines)
-is split over several tasks instead of landing in one.
+is split over several tasks instead of landing in one. A folder-per-value
+export keeps at least ``spark.sql.shuffle.partitions`` writer tasks, because
+its cost is dominated by the number of files each task creates.
 """
 
 from __future__ import annotations
@@ -21,4 +23,13 @@ def export_lines_by(df: DataFrame, line: Column | str, by: str, path: str) -> No
     A null value goes to Spark's default partition folder, which reads back as
     null; the text ``'null'`` gets its own folder. Values are path-escaped.
     """
-    df.select(df[by], line).hint("rebalance", by).write.mode("errorifexists").partitionBy(by).text(path)
+    spark = df.sparkSession
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.select(df[by], line).hint("rebalance", writers, by)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        rows.write.mode("errorifexists").partitionBy(by).text(path)
+    finally:
+        spark.conf.set(key, previous)
