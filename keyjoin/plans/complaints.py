@@ -152,3 +152,30 @@ def latest_status_join(spark: SparkSession, base_dir: str) -> DataFrame:
     s = current_status(status_rows(spark, base_dir)).select("unique_key", "status", "status_change_date")
     c = complaints(spark, base_dir).select("unique_key", "complaint_type", "complaint_description")
     return c.join(s, "unique_key").select("unique_key", "complaint_type", "complaint_description", "status", "status_change_date")
+
+
+def _with_text(df: DataFrame) -> DataFrame:
+    return df.withColumn("_text", F.coalesce(F.col("complaint_description"), F.lit("")))
+
+
+def complaint_type_model(spark: SparkSession, base_dir: str):
+    """A classifier of complaint type from description, fit on every complaint that has a type."""
+    from keyjoin.operators.text_model import canonical_label, fit_text_classifier
+
+    labelled = _with_text(complaints(spark, base_dir)).where(F.col("complaint_type").isNotNull())
+    labelled = labelled.withColumn("_type", canonical_label("complaint_type"))
+    return fit_text_classifier(labelled, "_text", "_type")
+
+
+def complaint_type_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted complaint type, with its probability, for every complaint whose type is missing.
+
+    Types are learnt from the descriptions of all typed complaints; case and
+    blank variants of a type count as the same type.
+    """
+    from keyjoin.operators.text_model import predict_text_class
+
+    model = complaint_type_model(spark, base_dir)
+    missing = _with_text(complaints(spark, base_dir)).where(F.col("complaint_type").isNull())
+    out = predict_text_class(model, missing, ["unique_key", "complaint_description"])
+    return out.select("unique_key", "complaint_description", F.col("predicted").alias("predicted_type"), "confidence")
