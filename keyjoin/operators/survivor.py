@@ -57,12 +57,12 @@ def one_per_key(
     """
     check_columns(df, list(order_by) + list(columns), "survivor")
     keyed = df if KEY in df.columns and keep_key else with_key(df, keys, key_mode)
-    ranked = F.struct(
-        *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_by)],
-        *[F.col(c).alias(f"_c{i}") for i, c in enumerate(columns)],
-    )
+    # Order fields first, then the output columns not already among them: comparing
+    # a column twice cannot change the order, so each is carried once.
+    fields = list(dict.fromkeys([*order_by, *columns]))
+    ranked = F.struct(*[F.col(c).alias(f"_f{i}") for i, c in enumerate(fields)])
     best = keyed.groupBy(KEY).agg(F.max(ranked).alias(_BEST))
-    out_cols = [F.col(f"{_BEST}._c{i}").alias(c) for i, c in enumerate(columns)]
+    out_cols = [F.col(f"{_BEST}._f{fields.index(c)}").alias(c) for c in columns]
     if keep_key:
         return best.select(KEY, *out_cols)
     # The key parts are the survivor's own values, so they come out as stored.

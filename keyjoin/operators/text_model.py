@@ -43,7 +43,8 @@ def fit_text_classifier(
     ]
     fitted = Pipeline(stages=stages).fit(labelled)
     labels = fitted.stages[0].labels
-    return PipelineModel(stages=[*fitted.stages, IndexToString(inputCol="_pred", outputCol="_predicted", labels=labels)])
+    # The label indexer is only needed for training; scoring rows have no label.
+    return PipelineModel(stages=[*fitted.stages[1:], IndexToString(inputCol="_pred", outputCol="_predicted", labels=labels)])
 
 
 def predict_text_class(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:
