@@ -26,7 +26,7 @@ def fit_text_classifier(
     text: str,
     label: str,
     num_features: int = 1 << 16,
-    max_iter: int = 50,
+    max_iter: int = 20,
     reg_param: float = 0.01,
 ) -> PipelineModel:
     """Fit tokenizer, hashed term frequencies, IDF and logistic regression on ``labelled``."""
