@@ -46,9 +46,24 @@ def trip_text_export_by_shipper(spark: SparkSession, base_dir: str) -> DataFrame
     """Bracketed trip lines in one folder per shipper, read back with each folder's shipper."""
     out = shared_dir(spark, "lines_by_shipper")
     export_lines_by(trips(spark, base_dir), bracketed(TRIP_COLUMNS).alias("line"), "shipper_id", out)
-    # A declared schema keeps folder values as text (no number or date inference).
-    back = spark.read.schema("value string, shipper_id string").text(out)
-    return back.select("shipper_id", F.col("value").alias("line"))
+    return read_lines_by(spark, out, "shipper_id")
+
+
+def read_lines_by(spark: SparkSession, path: str, by: str) -> DataFrame:
+    """Lines of a folder-per-value export as ``(by, line)``.
+
+    A declared schema keeps folder values as text (no number or date
+    inference). Folders are listed by at most as many tasks as the cluster has
+    cores, instead of one tiny task per folder.
+    """
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+    try:
+        back = spark.read.schema(f"value string, {by} string").text(path)
+    finally:
+        spark.conf.set(key, previous)
+    return back.select(by, F.col("value").alias("line"))
 
 
 TRIP_CSV_SCHEMA = (

@@ -17,24 +17,31 @@ def classified_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return classify_sales_lines(read_table(spark, base_dir, "sales_csv_lines"))
 
 
-def load_sales(lines: DataFrame, rows_dir: str, quarantine_dir: str) -> None:
-    """Write valid rows and quarantined lines as two Parquet tables in one pass over the input.
+def load_sales(lines: DataFrame, out_dir: str) -> None:
+    """Parse the lines once and write them as one table partitioned by ``kind``.
 
-    The classified lines are cached for the two writes, so the text is parsed once.
+    ``<out_dir>/kind=row`` holds the loaded rows and ``<out_dir>/kind=rejected``
+    the quarantine; header and blank lines get their own small partitions.
+    One pass over the input, with no cache of the parsed lines.
     """
-    classified = classify_sales_lines(lines).persist()
-    try:
-        valid_sales_rows(classified).write.mode("errorifexists").parquet(rows_dir)
-        rejected_sales_lines(classified).write.mode("errorifexists").parquet(quarantine_dir)
-    finally:
-        classified.unpersist()
+    classify_sales_lines(lines).write.mode("errorifexists").partitionBy("kind").parquet(out_dir)
+
+
+def loaded_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The valid rows written by ``load_sales``."""
+    return valid_sales_rows(spark.read.parquet(out_dir).where(F.col("kind") == "row"))
+
+
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The quarantined lines written by ``load_sales``."""
+    return rejected_sales_lines(spark.read.parquet(out_dir).where(F.col("kind") == "rejected"))
 
 
 def sales_csv_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the sales files into a fresh table (and a quarantine) and return the loaded rows."""
+    """Load the sales files into a fresh table (with its quarantine) and return the loaded rows."""
     out = shared_dir(spark, "sales")
-    load_sales(read_table(spark, base_dir, "sales_csv_lines"), f"{out}/rows", f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/rows")
+    load_sales(read_table(spark, base_dir, "sales_csv_lines"), out)
+    return loaded_rows(spark, out)
 
 
 def sales_csv_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -320,29 +320,32 @@ def trip_key_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trip_normalized_match(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Keys matched ignoring case and surrounding blanks; flags keys that also match exactly."""
-    nkey = F.struct(normalized_part("trip_id").alias("norm_trip_id"), normalized_part("shipper_id").alias("norm_shipper_id"))
-
-    def side(df: DataFrame, n: str) -> DataFrame:
-        return df.groupBy(nkey.alias("nk")).agg(F.count(F.lit(1)).alias(n))
+    """Keys matched ignoring case and surrounding blanks; flags keys that also match exactly.
 
+    Rows are counted per raw key on each side (partial aggregates), the two
+    counts meet in one join on the raw key, and the result is folded by the
+    normalised key, which the raw key determines: three shuffles in all.
+    """
     t, m = trips(spark, base_dir), manifests(spark, base_dir)
-    exact = (
-        with_key(t, TRIP_KEY)
-        .select(KEY, nkey.alias("nk"))
-        .distinct()
-        .join(distinct_keys(with_key(m, TRIP_KEY), TRIP_KEY), KEY, "left_semi")
-        .select("nk")
-        .distinct()
-        .withColumn("exact_match", F.lit(True))
+    left = with_key(t, TRIP_KEY).groupBy(KEY).agg(F.count(F.lit(1)).alias("nl"))
+    right = with_key(m, TRIP_KEY).groupBy(KEY).agg(F.count(F.lit(1)).alias("nr"))
+    raw = left.join(right, KEY, "full").select(
+        normalized_part(f"{KEY}.trip_id").alias("norm_trip_id"),
+        normalized_part(f"{KEY}.shipper_id").alias("norm_shipper_id"),
+        F.coalesce("nl", F.lit(0)).alias("nl"),
+        F.coalesce("nr", F.lit(0)).alias("nr"),
+    )
+    folded = raw.groupBy("norm_trip_id", "norm_shipper_id").agg(
+        F.sum("nl").alias("n_left_rows"),
+        F.sum("nr").alias("n_right_rows"),
+        F.bool_or((F.col("nl") > 0) & (F.col("nr") > 0)).alias("exact_match"),
     )
-    joined = side(t, "n_left_rows").join(side(m, "n_right_rows"), "nk").join(exact, "nk", "left")
-    return joined.select(
-        "nk.norm_trip_id",
-        "nk.norm_shipper_id",
-        "n_left_rows",
-        "n_right_rows",
-        F.coalesce("exact_match", F.lit(False)).alias("exact_match"),
+    return folded.where((F.col("n_left_rows") > 0) & (F.col("n_right_rows") > 0)).select(
+        "norm_trip_id",
+        "norm_shipper_id",
+        F.col("n_left_rows").cast("bigint"),
+        F.col("n_right_rows").cast("bigint"),
+        "exact_match",
     )
 
 
