@@ -418,8 +418,13 @@ def shipper_heavy_hitters_approx(spark: SparkSession, base_dir: str, share: floa
 
 
 def trip_review_sample(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 20260101) -> DataFrame:
-    """About ``fraction`` of de-duplicated trips, reproducible for a given seed."""
-    return hash_sample(trip_latest_per_key(spark, base_dir), TRIP_KEY, fraction, seed)
+    """About ``fraction`` of de-duplicated trips, reproducible for a given seed.
+
+    Whether a trip is drawn depends only on its key and the seed, so the draw
+    is applied to the raw rows before de-duplication: the same sample, with
+    only ``fraction`` of the rows reaching the shuffle.
+    """
+    return latest_trips(hash_sample(trips(spark, base_dir), TRIP_KEY, fraction, seed))
 
 
 # ---------------------------------------------------------------- lookups
