@@ -29,7 +29,11 @@ def shared_dir(spark: SparkSession, name: str) -> str:
 
 
 def build_session(app_name: str = "keyjoin", master: str | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE, no web UI."""
+    """A session with the settings the jobs assume: UTC, AQE, no web UI.
+
+    Stream state (message de-duplication) is kept in RocksDB, so it can grow
+    beyond executor memory.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -38,5 +42,9 @@ def build_session(app_name: str = "keyjoin", master: str | None = None) -> Spark
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .getOrCreate()
     )
