@@ -1,4 +1,5 @@
-"""Command-line entry: ``spark-submit --py-files keyjoin.zip -m keyjoin <job> [options]``.
+"""Command-line entry: ``spark-submit --py-files keyjoin.zip keyjoin/__main__.py <job> [options]``
+(or ``python -m keyjoin <job>`` where Spark runs locally).
 
 Jobs
 ----
