@@ -39,10 +39,12 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when every node has at most one parent and no parent has a parent."""
-    nested = e.select("dst").join(e.select(F.col("src").alias("dst")), "dst", "left_semi")
-    multi = e.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    return nested.isEmpty() and multi.isEmpty()
+    """True when every node has at most one parent and no parent has a parent (one job)."""
+    roles = e.select(F.col("src").alias("node"), F.lit(1).alias("child"), F.lit(0).alias("parent")).unionByName(
+        e.select(F.col("dst").alias("node"), F.lit(0).alias("child"), F.lit(1).alias("parent"))
+    )
+    per_node = roles.groupBy("node").agg(F.sum("child").alias("parents"), F.max("parent").alias("is_parent"))
+    return per_node.where((F.col("parents") > 1) | ((F.col("parents") > 0) & (F.col("is_parent") > 0))).isEmpty()
 
 
 def component_roots(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
