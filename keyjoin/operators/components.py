@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyjoin.session import shared_root
+
 
 def _both_ways(e: DataFrame) -> DataFrame:
     return e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -53,6 +55,7 @@ def component_roots(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     ``edges`` has columns ``src`` and ``dst`` of one orderable type; direction,
     duplicates and self-loops do not matter.
     """
+    shared_root(edges.sparkSession)  # checkpoints below need the shared folder
     e = (
         edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
         .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))

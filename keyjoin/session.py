@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,14 +13,16 @@ def shared_root(spark: SparkSession) -> str:
 
     Staging folders, checkpoints and stream sinks of this package live under it,
     so they survive the loss of any executor and are visible to every node.
+    Only a local-mode session without the setting gets a fresh scratch folder
+    on its one machine; on a cluster the setting is required.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="keyjoin-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
