@@ -12,10 +12,12 @@
 4. The staged rows replace the target with a static ``INSERT OVERWRITE``, so
    every old row and partition is removed, and an empty result empties it.
 
-Staging narrows the failure window to the final copy but does not make the
-load atomic; that takes a transactional table format. The staging folder is
-created under the session's shared checkpoint folder and removed after a
-successful load.
+Before the final copy, the staged folder is recorded in the table property
+``keyjoin.pending_load``, and the property is cleared once the copy is done. If
+the copy is interrupted (a lost driver), the next load of that table first
+finishes the recorded copy, so the target ends up with either the old or the
+new rows, never a part. The staging folder lives under the session's shared
+checkpoint folder; a load removes its own staging folder after success.
 
 ``upsert`` and ``incremental_load`` compute the new table contents from the old
 contents plus new rows and then replace the table through ``truncate_load``, so
@@ -58,20 +60,50 @@ def align_to_table(df: DataFrame, table: str) -> DataFrame:
     return project(df, [f.name for f in fields], {f.name: f.dataType.simpleString() for f in fields})
 
 
+PENDING_LOAD = "keyjoin.pending_load"
+
+
+def _table_property(spark: SparkSession, table: str, key: str) -> str | None:
+    for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect():
+        if row[0] == key:
+            return row[1]
+    return None
+
+
+def _copy_into(spark: SparkSession, staged: str, table: str) -> None:
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        spark.read.parquet(staged).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    spark.catalog.refreshTable(table)
+
+
+def finish_pending_load(spark: SparkSession, table: str) -> bool:
+    """Complete a load of ``table`` that was interrupted during its final copy.
+
+    Returns True when a pending load was found and completed.
+    """
+    staged = _table_property(spark, table, PENDING_LOAD)
+    if not staged:
+        return False
+    _copy_into(spark, staged, table)
+    spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ('{PENDING_LOAD}')")
+    return True
+
+
 def truncate_load(df: DataFrame, table: str, staging_dir: str | None = None) -> None:
     """Replace all rows of the existing table ``table`` with the rows of ``df``."""
     spark = df.sparkSession
     aligned = align_to_table(df, table)
+    finish_pending_load(spark, table)
     own_staging = staging_dir is None
     staging = staging_dir or shared_dir(spark, "staging")
     aligned.write.mode("errorifexists").parquet(staging)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        spark.read.parquet(staging).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    spark.catalog.refreshTable(table)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{PENDING_LOAD}' = '{staging}')")
+    _copy_into(spark, staging, table)
+    spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ('{PENDING_LOAD}')")
     if own_staging:
         _remove_dir(spark, staging)
 
@@ -93,6 +125,7 @@ def upsert(
     spark = source.sparkSession
     if not spark.catalog.tableExists(table):
         raise TableNotFound(f"target table {table!r} does not exist")
+    finish_pending_load(spark, table)
     best = one_per_key(source, keys, columns, order_by, keep_key=True)
     kept = with_key(spark.table(table).select(*columns), keys).join(best.select(KEY), KEY, "left_anti")
     merged = kept.drop(KEY).unionByName(best.drop(KEY))
@@ -120,6 +153,7 @@ def incremental_load(
     spark = source.sparkSession
     if not spark.catalog.tableExists(table):
         raise TableNotFound(f"target table {table!r} does not exist")
+    finish_pending_load(spark, table)
     current = spark.table(table).select(*columns)
     mark = current.agg(F.max(mark_column)).scalar()
     fresh = source.select(*columns).where(mark.isNull() | (F.col(mark_column) > mark))

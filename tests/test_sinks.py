@@ -118,3 +118,18 @@ def test_incremental_load_over_several_runs_equals_latest(spark, scratch):
         incremental_load(src, t, ["trip_id", "shipper_id"], cols, order, "loaded_at")
     got = sorted((r["trip_id"], r["start_station_id"]) for r in spark.table(t).collect())
     assert got == [("k1", "2"), ("k2", "4"), ("k3", "5")]
+
+
+def test_an_interrupted_copy_is_finished_by_the_next_load(spark, scratch):
+    from keyjoin.sinks.table import PENDING_LOAD
+
+    t = make_table(spark, scratch, rows=[("k1", "s", "old", "x"), ("k2", "s", "keep", "y")])
+    # Simulate a load that staged its result and was lost during the final copy.
+    staged = f"{scratch}/staged-{t}"
+    frame(spark, [("k1", "s", "new", "x"), ("k2", "s", "keep", "y")]).write.parquet(staged)
+    spark.sql(f"ALTER TABLE {t} SET TBLPROPERTIES ('{PENDING_LOAD}' = '{staged}')")
+    spark.sql(f"INSERT OVERWRITE TABLE {t} SELECT * FROM VALUES ('k1', 's', 'new', 'x') AS v(a, b, c, d)")
+    src = spark.createDataFrame([("k3", None, "n", None, 1)], "trip_id string, shipper_id string, start_station_id string, start_station_name string, ts int")
+    upsert(src, t, ["trip_id", "shipper_id"], COLS, ["ts"])
+    assert rows_of(spark, t) == sorted([("k1", "s", "new", "x"), ("k2", "s", "keep", "y"), ("k3", None, "n", None)], key=repr)
+    assert spark.sql(f"SHOW TBLPROPERTIES {t}").where(f"key = '{PENDING_LOAD}'").count() == 0
