@@ -179,3 +179,35 @@ def complaint_type_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     missing = _with_text(complaints(spark, base_dir)).where(F.col("complaint_type").isNull())
     out = predict_text_class(model, missing, ["unique_key", "complaint_description"])
     return out.select("unique_key", "complaint_description", F.col("predicted").alias("predicted_type"), "confidence")
+
+
+def _status_is(name: str):
+    return F.lower(F.btrim(F.col("status"), F.lit(" "))) == F.lit(name)
+
+
+def complaint_reopen_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per complaint type and channel: closed complaints and how many were reopened afterwards.
+
+    Types and channels are compared without case or surrounding blanks. A
+    complaint counts as closed when it has a dated closing status, and as
+    reopened when a dated 'Reopened' status follows its first closing.
+    """
+    from keyjoin.operators.text_model import canonical_label
+
+    s = status_rows(spark, base_dir).where(F.col("status_change_date").isNotNull())
+    per_key = s.groupBy("unique_key").agg(
+        F.min(F.when(_status_is("closed"), F.col("status_change_date"))).alias("first_closed"),
+        F.max(F.when(_status_is("reopened"), F.col("status_change_date"))).alias("last_reopened"),
+    ).where(F.col("first_closed").isNotNull())
+    c = complaints(spark, base_dir).select(
+        "unique_key",
+        canonical_label("complaint_type").alias("complaint_type"),
+        F.lower(F.btrim(F.col("channel"))).alias("channel"),
+    )
+    reopened = F.col("last_reopened") > F.col("first_closed")
+    return (
+        c.join(per_key, "unique_key")
+        .groupBy("complaint_type", "channel")
+        .agg(F.count(F.lit(1)).alias("n_closed"), F.count_if(reopened).alias("n_reopened"))
+        .withColumn("reopen_rate", (F.col("n_reopened") / F.col("n_closed")).cast("double"))
+    )

@@ -438,3 +438,19 @@ def complaint_trip_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_key(c.select("unique_key", *TRIP_KEY), TRIP_KEY).join(best, KEY, "left").select(
         "unique_key", *TRIP_KEY, F.col("_t").isNotNull().alias("trip_found"), F.col("_t.start_station_id").alias("start_station_id")
     )
+
+
+def shipper_station_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per shipper: matched trip keys, and how many disagree with the manifest on the start station.
+
+    Keys and survivors as in the matched jobs; station ids compare exactly,
+    null equal to null. A high rate points at a shipper whose manifests are
+    unreliable. Null shipper ids form their own group.
+    """
+    both = trip_two_sided(spark, base_dir)
+    differs = ~F.equal_null(F.col("left_station_id"), F.col("right_station_id"))
+    return both.groupBy("shipper_id").agg(
+        F.count(F.lit(1)).alias("n_matched_keys"),
+        F.count_if(differs).alias("n_station_mismatch"),
+        (F.count_if(differs) / F.count(F.lit(1))).cast("double").alias("mismatch_rate"),
+    )
