@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keyjoin.functions.keys import KEY, key_fingerprint, normalized_part, text_key, tuple_key
+from keyjoin.functions.keys import KEY, normalized_part, text_key, tuple_key
 from keyjoin.functions.render import bracketed, quoted_join
 from keyjoin.operators.cogroup import cogroup, cogroup_apply, cogroup_counts
 from keyjoin.operators.joins import keyed_join
