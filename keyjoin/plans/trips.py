@@ -454,3 +454,30 @@ def shipper_station_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(differs).alias("n_station_mismatch"),
         (F.count_if(differs) / F.count(F.lit(1))).cast("double").alias("mismatch_rate"),
     )
+
+
+def trip_manifest_weight_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per matched trip key: the trip's cargo weight against the weight declared on its manifests.
+
+    ``cargo_kg`` comes from the trip survivor; ``declared_kg`` sums
+    ``declared_kg`` over the key's distinct manifest lines (a line resent
+    verbatim counts once; null when no line declares a weight); ``diff_kg`` is
+    declared minus carried. Both sides are reduced per key before they meet.
+    """
+    lines = (
+        manifests(spark, base_dir)
+        .select(*TRIP_KEY, "manifest_id", "line_no", "declared_kg")
+        .distinct()
+        .transform(lambda df: with_key(df, TRIP_KEY))
+        .groupBy(KEY)
+        .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("declared_kg").alias("declared_kg"))
+    )
+    carried = one_per_key(trips(spark, base_dir), TRIP_KEY, ["cargo_kg"], TRIP_ORDER, keep_key=True)
+    return carried.join(lines, KEY).select(
+        f"{KEY}.trip_id",
+        f"{KEY}.shipper_id",
+        "cargo_kg",
+        "declared_kg",
+        "n_lines",
+        (F.col("declared_kg") - F.col("cargo_kg")).alias("diff_kg"),
+    )
