@@ -6,6 +6,7 @@ cogroup     co-grouping of any number of inputs; pandas merges over weighted row
 project     projection onto a fixed schema; a pass-through metrics tap
 sketches    distinct-key estimates, match-rate estimates, reproducible samples
 components  connected components of large graphs
+sequence    consecutive pairs of ordered rows per key, hot keys spread over tasks
 text_model  a distributed text classifier
 """
 

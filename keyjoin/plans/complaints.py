@@ -8,11 +8,12 @@ as stored unless a job says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyjoin.operators.cogroup import cogroup
 from keyjoin.operators.components import component_roots
+from keyjoin.operators.sequence import consecutive_pairs
 from keyjoin.operators.survivor import one_per_key
 from keyjoin.sources.tables import read_table
 
@@ -82,24 +83,30 @@ def complaint_status_cogroup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def complaint_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Consecutive pairs of distinct dated status changes of each complaint, in time order."""
+    """Consecutive pairs of distinct dated status changes of each complaint, in time order.
+
+    Pairs come from ``consecutive_pairs``, which never sorts one complaint's
+    whole history in a single task.
+    """
     steps = (
         status_rows(spark, base_dir)
         .where(F.col("status_change_date").isNotNull())
-        .select("unique_key", "status", "status_change_date")
+        .select("unique_key", "status_change_date", "status")
         .distinct()
     )
-    w = Window.partitionBy("unique_key").orderBy(F.col("status_change_date").asc(), F.col("status").asc_nulls_first())
-    pairs = steps.select(
+    pairs = consecutive_pairs(
+        steps,
         "unique_key",
-        F.row_number().over(w).alias("seq"),
-        F.col("status").alias("from_status"),
-        F.col("status_change_date").alias("from_time"),
-        F.lead("status").over(w).alias("to_status"),
-        F.lead("status_change_date").over(w).alias("to_time"),
+        [F.col("status_change_date").asc(), F.col("status").asc_nulls_first()],
+        ["status_change_date", "status"],
     )
-    return pairs.where(F.col("to_time").isNotNull()).select(
-        "unique_key", F.col("seq").cast("int"), "from_status", "from_time", "to_status", "to_time"
+    return pairs.select(
+        "unique_key",
+        "seq",
+        F.col("cur.status").alias("from_status"),
+        F.col("cur.status_change_date").alias("from_time"),
+        F.col("nxt.status").alias("to_status"),
+        F.col("nxt.status_change_date").alias("to_time"),
     )
 
 
