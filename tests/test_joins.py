@@ -144,7 +144,21 @@ def test_join_properties(spark, left_rows, right_rows):
     assert sorted(matched + left_only, key=repr) == latest
     # Full outer has one row per key of either side.
     assert keyed_join(left, right, KEYS, "full", cols, **kw).count() == len(matched) + len(left_only) + right_only
+    # Every matched row is a projected left row.
+    left_rows = set(as_set(left.select(*cols)))
+    assert set(matched) <= left_rows
     # A self-match is the survivor set; repeating input rows changes nothing.
     assert as_set(keyed_join(left, left, KEYS, "matched", cols, **kw)) == latest
     doubled = left.unionByName(left).repartition(3)
     assert as_set(keyed_join(doubled, right.unionByName(right), KEYS, "matched", cols, **kw)) == matched
+
+
+def test_project_fills_missing_and_drops_extra(spark):
+    from keyjoin.operators.project import project
+
+    df = spark.createDataFrame([(1, "t", "s", "9")], "seq int, trip_id string, shipper_id string, start_station_id string")
+    out = project(df, COLS, {"start_station_id": "int"})
+    assert out.columns == COLS
+    row = out.first()
+    assert (row["trip_id"], row["start_station_id"], row["start_station_name"]) == ("t", 9, None)
+    assert dict(out.dtypes)["start_station_name"] == "string"
