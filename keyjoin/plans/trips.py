@@ -481,3 +481,29 @@ def trip_manifest_weight_check(spark: SparkSession, base_dir: str) -> DataFrame:
         "n_lines",
         (F.col("declared_kg") - F.col("cargo_kg")).alias("diff_kg"),
     )
+
+
+def trip_load_latency(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per shipper: how long after a trip's start its rows were loaded, in hours.
+
+    ``p50_hours``, ``p90_hours`` and ``p99_hours`` are approximate percentiles
+    (rank error about 1/``accuracy`` of the shipper's rows) and ``max_hours`` is
+    exact; negative values are rows loaded before the trip started. The
+    percentile sketches merge map-side, so the hot shipper costs one sketch per
+    task in the shuffle. Used to size the look-back of incremental loads.
+    """
+    t = trips(spark, base_dir).where(F.col("start_time").isNotNull() & F.col("loaded_at").isNotNull())
+    hours = (F.unix_micros("loaded_at") - F.unix_micros("start_time")) / F.lit(3_600_000_000.0)
+    q = F.percentile_approx(hours, [0.5, 0.9, 0.99], accuracy)
+    return (
+        t.groupBy("shipper_id")
+        .agg(F.count(F.lit(1)).alias("n_rows"), q.alias("_q"), F.max(hours).alias("max_hours"))
+        .select(
+            "shipper_id",
+            "n_rows",
+            F.col("_q")[0].alias("p50_hours"),
+            F.col("_q")[1].alias("p90_hours"),
+            F.col("_q")[2].alias("p99_hours"),
+            "max_hours",
+        )
+    )
