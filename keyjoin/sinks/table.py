@@ -30,6 +30,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from keyjoin.functions.keys import KEY
 from keyjoin.operators.project import project
@@ -132,6 +133,23 @@ def upsert(
     truncate_load(merged, table, staging_dir)
 
 
+def _after_mark(current: DataFrame, mark_column: str):
+    """Condition selecting rows after the table's high-water mark, as a literal comparison.
+
+    The mark is fetched first (one value), so the comparison is against a
+    constant that reaches the source scan: Parquet skips row groups and files
+    whose ``mark_column`` statistics lie below it, and a source partitioned by
+    load time is pruned. Timestamps travel as microseconds to stay exact.
+    """
+    if isinstance(current.schema[mark_column].dataType, TimestampType):
+        micros = current.agg(F.max(F.unix_micros(mark_column))).first()[0]
+        mark = None if micros is None else F.timestamp_micros(F.lit(micros))
+    else:
+        value = current.agg(F.max(mark_column)).first()[0]
+        mark = None if value is None else F.lit(value)
+    return F.lit(True) if mark is None else F.col(mark_column) > mark
+
+
 def incremental_load(
     source: DataFrame,
     table: str,
@@ -155,7 +173,6 @@ def incremental_load(
         raise TableNotFound(f"target table {table!r} does not exist")
     finish_pending_load(spark, table)
     current = spark.table(table).select(*columns)
-    mark = current.agg(F.max(mark_column)).scalar()
-    fresh = source.select(*columns).where(mark.isNull() | (F.col(mark_column) > mark))
+    fresh = source.select(*columns).where(_after_mark(current, mark_column))
     merged = one_per_key(current.unionByName(fresh), keys, columns, order_by)
     truncate_load(merged, table, staging_dir)
