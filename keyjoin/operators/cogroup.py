@@ -70,7 +70,7 @@ def cogroup(
         F.array_sort(F.collect_list(F.when(F.col(_SIDE) == i, F.col(f"_e{i}")))).alias(f"{name}{suffix}")
         for i, name in enumerate(inputs)
     ]
-    return union.groupBy(KEY).agg(*aggs).select(*_key_parts(keys, key_mode), *[a for a in [f"{n}{suffix}" for n in inputs]])
+    return union.groupBy(KEY).agg(*aggs).select(*_key_parts(keys, key_mode), *[f"{n}{suffix}" for n in inputs])
 
 
 def cogroup_counts(
