@@ -7,7 +7,7 @@ Two key forms are offered:
   so nothing collides: a ``#`` inside a part, or the text ``'null'``, stays apart.
   This is the default key of every keyed operator.
 * ``text_key`` builds the unescaped text ``'<part1>#<part2>'`` with null parts
-  written as ``null``. It reproduces the original job's key, collisions included.
+  written as ``null``. It matches data keyed by that text, collisions included.
 
 Parts are compared as text: the number ``1`` matches the text ``'1'`` but not ``'01'``.
 """
@@ -41,7 +41,7 @@ def tuple_key(*parts: str) -> Column:
 
 
 def text_key(*parts: str, sep: str = "#", null_text: str = "null") -> Column:
-    """The original job's text key: parts joined by ``sep``, nulls written as ``null``."""
+    """The plain text key: parts joined by ``sep``, nulls written as ``null``."""
     return F.concat_ws(sep, *[F.coalesce(_as_text(p), F.lit(null_text)) for p in parts])
 
 

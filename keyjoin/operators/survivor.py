@@ -27,7 +27,7 @@ def with_key(df: DataFrame, keys: Sequence[str], key_mode: str = "tuple") -> Dat
 
     ``key_mode='tuple'`` gives a collision-free struct key of the parts as text;
     ``'raw'`` the same struct with the parts in their own types; ``'concat'`` the
-    original job's unescaped ``'<a>#<b>'`` text key. Unknown key columns raise.
+    unescaped ``'<a>#<b>'`` text key, collisions included. Unknown key columns raise.
     """
     from keyjoin.functions.keys import text_key
 

@@ -3,7 +3,7 @@
 Each function writes into an existing catalog table given by name; none creates
 its target. The trip match job reads each side through a SQL query, so a
 deployment configures it with two queries, the key and output columns, and a
-target, exactly like the original job's settings.
+target.
 """
 
 from __future__ import annotations

@@ -41,7 +41,7 @@ def trip_key_tuple(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trip_key_concat(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every trip row with the original job's unescaped text key ``'<trip_id>#<shipper_id>'``."""
+    """Every trip row with the unescaped text key ``'<trip_id>#<shipper_id>'``."""
     t = trips(spark, base_dir)
     return t.select(text_key(*TRIP_KEY).alias(KEY), "trip_id", "shipper_id", "loaded_at")
 
@@ -137,7 +137,7 @@ def trip_two_sided(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trip_match_text_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The original job's matching on the unescaped text key, collisions included.
+    """Matching on the unescaped text key, collisions included.
 
     One trip row per text key present on both sides: the latest by ``loaded_at``,
     then the greatest trip id, shipper id, station id and station name.
