@@ -218,3 +218,39 @@ def complaint_reopen_rate(spark: SparkSession, base_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_closed"), F.count_if(reopened).alias("n_reopened"))
         .withColumn("reopen_rate", (F.col("n_reopened") / F.col("n_closed")).cast("double"))
     )
+
+
+def complaint_station_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complaints per station and week, with the station's name and city and whether trips start there.
+
+    Weeks start on Monday (UTC). ``known_station`` tells whether the station is
+    in the station list; ``has_trips`` whether any trip row starts at it, so
+    complaints about stations the trip system never uses stand out.
+    """
+    c = complaints(spark, base_dir).where(F.col("station_id").isNotNull())
+    counts = c.groupBy(
+        F.col("station_id"), F.date_trunc("week", F.col("created_date")).alias("week_start")
+    ).agg(F.count(F.lit(1)).alias("n_complaints"))
+    stations = read_table(spark, base_dir, "stations").select(
+        "station_id", "station_name", "city", F.lit(True).alias("_known")
+    )
+    starts = (
+        read_table(spark, base_dir, "shipping_trips")
+        .select(F.col("start_station_id").alias("station_id"))
+        .where(F.col("station_id").isNotNull())
+        .distinct()
+        .withColumn("_trips", F.lit(True))
+    )
+    return (
+        counts.join(stations, "station_id", "left")
+        .join(starts, "station_id", "left")
+        .select(
+            "station_id",
+            "week_start",
+            "n_complaints",
+            "station_name",
+            "city",
+            F.coalesce("_known", F.lit(False)).alias("known_station"),
+            F.coalesce("_trips", F.lit(False)).alias("has_trips"),
+        )
+    )
