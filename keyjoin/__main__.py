@@ -29,7 +29,8 @@ def _ready_made():
         for name in dir(module):
             if name.startswith(("trip_", "complaint_", "sales_", "station_", "status_", "shipper_", "matched_")):
                 fn = getattr(module, name)
-                if callable(fn) and getattr(fn, "__module__", "") == module.__name__:
+                returns = getattr(fn, "__annotations__", {}).get("return", "")
+                if getattr(fn, "__module__", "") == module.__name__ and "DataFrame" in str(returns):
                     jobs[name] = fn
     return jobs
 
