@@ -43,3 +43,24 @@ def test_folder_per_shipper_keeps_null_and_text_null_apart(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
     assert back.where(F.col("shipper_id").isNull()).count() == 1
     assert back.where(F.col("shipper_id") == "null").count() == 1
+
+
+def test_hot_shipper_folder_is_split_over_writers(spark, scratch):
+    import os
+
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "2kb")
+    try:
+        # Made-up trips: one shipper holds most lines.
+        rows = [(f"h{i}", "HOT", str(i), "x" * 20) for i in range(3000)] + [(f"c{i}", f"S{i}", "1", "y") for i in range(50)]
+        df = spark.createDataFrame(rows, "trip_id string, shipper_id string, start_station_id string, start_station_name string")
+        cols = ["trip_id", "shipper_id", "start_station_id", "start_station_name"]
+        path = f"{scratch}/split"
+        export_lines_by(df, bracketed(cols).alias("line"), "shipper_id", path)
+    finally:
+        spark.conf.set(key, previous)
+    folder = f"{path}/shipper_id=HOT".removeprefix("file:")
+    parts = [f for f in os.listdir(folder) if f.startswith("part-")]
+    assert len(parts) > 1
+    assert read_lines_by(spark, path, "shipper_id").where(F.col("shipper_id") == "HOT").count() == 3000
