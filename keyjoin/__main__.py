@@ -7,6 +7,8 @@ match-load   Match two SQL query results on key columns and replace an existing
              with one survivor row per matched key (the trip match job).
 run          Run one of the ready-made jobs over a folder of Parquet tables and write its
              result as Parquet to ``--out``.
+compact      Fold a stream batch log (deliveries, latest or hourly) into a snapshot, so
+             readers of the keyed table skip the folded batches.
 """
 
 from __future__ import annotations
@@ -55,6 +57,10 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--tables", required=True, help="folder holding the Parquet tables")
     r.add_argument("--out", required=True, help="folder to write the result to (must not exist)")
 
+    c = sub.add_parser("compact", help="fold a stream batch log into a snapshot")
+    c.add_argument("kind", choices=["deliveries", "latest", "hourly"])
+    c.add_argument("--log", required=True, help="folder of the batch log")
+
     args = parser.parse_args(argv)
     spark = build_session()
     if args.job == "match-load":
@@ -71,6 +77,17 @@ def main(argv: list[str] | None = None) -> int:
             order_by=args.order_by, how=args.how, key_mode=args.key_mode,
         )
         return 0
+    if args.job == "compact":
+        from keyjoin.streaming import topic
+
+        compact = {
+            "deliveries": topic.compact_delivery_counts,
+            "latest": topic.compact_latest_per_trip,
+            "hourly": topic.compact_hourly_station_counts,
+        }[args.kind]
+        upto = compact(spark, args.log)
+        print("nothing new to compact" if upto is None else f"compacted up to batch {upto}")
+        return 0
     jobs = _ready_made()
     if args.name not in jobs:
         parser.error(f"unknown job {args.name!r}; known: {', '.join(sorted(jobs))}")

@@ -34,3 +34,18 @@ def test_match_load_from_the_command_line(spark, sf0001, scratch):
 def test_unknown_job_is_rejected():
     with pytest.raises(SystemExit):
         main(["run", "no_such_job", "--tables", "x", "--out", "y"])
+
+
+def test_compact_from_the_command_line(spark, scratch, capsys):
+    from keyjoin.sources.messages import folder_stream
+    from keyjoin.streaming import topic
+    from tests.test_streaming import write_batch
+
+    folder, root = f"{scratch}/topic", f"{scratch}/out"
+    write_batch(spark, folder, 0)
+    write_batch(spark, folder, 1)
+    topic.run_delivery_counts(folder_stream(spark, f"{folder}/*", 1), f"{root}/log", f"{root}/ck")
+    before = sorted(map(tuple, topic.delivery_counts(spark, f"{root}/log").collect()), key=repr)
+    assert main(["compact", "deliveries", "--log", f"{root}/log"]) == 0
+    assert "compacted up to batch 1" in capsys.readouterr().out
+    assert sorted(map(tuple, topic.delivery_counts(spark, f"{root}/log").collect()), key=repr) == before
