@@ -38,6 +38,7 @@ def _ready_made():
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the chosen job and return its exit code."""
     parser = argparse.ArgumentParser(prog="keyjoin")
     sub = parser.add_subparsers(dest="job", required=True)
 

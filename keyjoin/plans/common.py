@@ -17,12 +17,15 @@ MANIFEST_ORDER = ("reported_at", "start_station_id", "start_station_name")
 
 
 def trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``shipping_trips`` table: trips as loaded from the trip system."""
     return read_table(spark, base_dir, "shipping_trips")
 
 
 def manifests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``trip_manifests`` table: the same trips as reported by shippers."""
     return read_table(spark, base_dir, "trip_manifests")
 
 
 def target_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``trip_join_target`` table: the current contents of the load target."""
     return read_table(spark, base_dir, "trip_join_target")

@@ -22,10 +22,12 @@ STATUS_ORDER = ("status_change_date", "status", "changed_by", "note")
 
 
 def complaints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``complaints`` table: one row per complaint."""
     return read_table(spark, base_dir, "complaints")
 
 
 def status_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``complaint_status`` table: status changes of complaints."""
     return read_table(spark, base_dir, "complaint_status")
 
 

@@ -14,6 +14,7 @@ SALES_DATA_COLUMNS = [f.name for f in SALES_SCHEMA.fields]
 
 
 def classified_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every sales CSV line of ``base_dir`` with its kind, reason and typed cells."""
     return classify_sales_lines(read_table(spark, base_dir, "sales_csv_lines"))
 
 
@@ -50,6 +51,7 @@ def sales_csv_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The valid, typed sales rows of ``base_dir``."""
     return valid_sales_rows(classified_lines(spark, base_dir))
 
 
