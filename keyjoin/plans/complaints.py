@@ -256,3 +256,24 @@ def complaint_station_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
             F.coalesce("_trips", F.lit(False)).alias("has_trips"),
         )
     )
+
+
+def complaint_channel_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per Monday-based UTC week: complaints by channel and each channel's share of the week.
+
+    Channels compare without case or surrounding blanks; a missing channel is
+    its own group. The share window runs over the already-aggregated rows, a
+    handful of channels per week.
+    """
+    from pyspark.sql import Window
+
+    counts = (
+        complaints(spark, base_dir)
+        .groupBy(
+            F.date_trunc("week", F.col("created_date")).alias("week_start"),
+            F.lower(F.btrim(F.col("channel"))).alias("channel"),
+        )
+        .agg(F.count(F.lit(1)).alias("n_complaints"))
+    )
+    week = Window.partitionBy("week_start")
+    return counts.withColumn("share", (F.col("n_complaints") / F.sum("n_complaints").over(week)).cast("double"))
