@@ -24,10 +24,15 @@ def _both_ways(e: DataFrame) -> DataFrame:
     return e.select("src", "dst").unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
 
 
+def _by_node(nb: DataFrame):
+    # Grouped on a struct, the minimums get a shuffle of their own, which lets the join after them split a hub.
+    return nb.groupBy(F.struct("src").alias("k"))
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the node's smallest neighbour (or itself)."""
     nb = _both_ways(e)
-    m = nb.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    m = _by_node(nb).agg(F.min("dst").alias("m")).select("k.src", F.least("m", "k.src").alias("m"))
     out = nb.join(m, "src").where(F.col("dst") > F.col("src")).select(F.col("dst").alias("src"), F.col("m").alias("dst"))
     return out.distinct()
 
@@ -35,7 +40,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 def _small_star(e: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     nb = _both_ways(e).where(F.col("dst") < F.col("src"))
-    m = nb.groupBy("src").agg(F.min("dst").alias("m"))
+    m = _by_node(nb).agg(F.min("dst").alias("m")).select("k.src", "m")
     linked = nb.join(m, "src").select(F.col("dst").alias("src"), "m").unionByName(m.select("src", "m"))
     return linked.where(F.col("src") != F.col("m")).select("src", F.col("m").alias("dst")).distinct()
 

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyjoin.session import shared_root
+
 
 def consecutive_pairs(
     df: DataFrame,
@@ -34,7 +36,9 @@ def consecutive_pairs(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     row = F.struct(*[F.col(c) for c in order_names])
-    ranged = df.repartitionByRange(n, F.col(key).asc(), *order).withColumn("_pid", F.spark_partition_id())
+    # The pieces are read twice below, so they are fixed first: range bounds come from a sample and could differ.
+    shared_root(spark)
+    ranged = df.repartitionByRange(n, F.col(key).asc(), *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     piece = Window.partitionBy("_pid", key).orderBy(*order)
     local = ranged.select(
         "_pid",

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from keyjoin.functions.keys import key_fingerprint
 
 # Sketch precision: 2^14 registers, relative standard error about 0.8%.
+# Theta sketches keep 2^16 hashes, about half a megabyte.
+THETA_LG_K = 16
 HLL_LG_K = 14
 # Resolution of hash-based sampling decisions.
 _HASH_SPACE = 1 << 30
@@ -53,22 +55,18 @@ def distinct_key_estimates(left: DataFrame, right: DataFrame, keys: Sequence[str
     ).select(F.col("e.scope").alias("scope"), F.col("e.est_keys").cast("bigint").alias("est_keys"))
 
 
-def match_rate_estimate(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], target_keys: int = 200_000
-) -> DataFrame:
+def match_rate_estimate(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row ``est_match_rate``: share of distinct left keys also present on the right.
 
-    Exact when the left side has fewer than ``target_keys`` distinct keys;
-    otherwise measured on a consistent hash sample of about that many keys.
+    Each side becomes one theta sketch of fixed size, so keys are never
+    shuffled; the intersection of the two estimates the common keys.
     """
     fp = key_fingerprint(*keys)
-    est = left.agg(F.hll_sketch_estimate(F.hll_sketch_agg(fp, HLL_LG_K)).alias("n")).scalar()
-    threshold = F.least(F.lit(_HASH_SPACE), F.ceil(F.lit(float(target_keys) * _HASH_SPACE) / F.greatest(est, F.lit(1))))
-    lk = left.select(fp.alias("_fp")).where(_unit_hash(F.col("_fp")) < threshold).distinct()
-    rk = right.select(fp.alias("_fp")).where(_unit_hash(F.col("_fp")) < threshold).distinct()
-    flagged = lk.join(rk.withColumn("_hit", F.lit(1)), "_fp", "left")
-    return flagged.agg(
-        (F.count(F.col("_hit")) / F.greatest(F.count(F.lit(1)), F.lit(1))).cast("double").alias("est_match_rate")
+    l_sketch = left.agg(F.theta_sketch_agg(fp, THETA_LG_K).alias("l"), F.lit(1).alias("one"))
+    r_sketch = right.agg(F.theta_sketch_agg(fp, THETA_LG_K).alias("r"), F.lit(1).alias("one"))
+    common = F.theta_sketch_estimate(F.theta_intersection("l", "r"))
+    return l_sketch.join(r_sketch, "one").select(
+        (common / F.greatest(F.theta_sketch_estimate("l"), F.lit(1))).cast("double").alias("est_match_rate")
     )
 
 

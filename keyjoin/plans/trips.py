@@ -9,7 +9,7 @@ station name, nulls lowest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyjoin.functions.keys import KEY, normalized_part, text_key, tuple_key
@@ -56,14 +56,18 @@ def trip_latest_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_trips(trips(spark, base_dir))
 
 
-def trip_tap_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All trip rows, projected to the four output columns, counted in the same pass.
+def tapped_trips(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Observation]:
+    """All trip rows, projected to the four output columns, and their row and null counts.
 
-    The row count and per-column null counts are attached as an observation
-    named ``trip_tap``; they are available after the first action on the result.
+    The counts are gathered in the same pass; ``.get`` returns them after the
+    first action on the rows.
     """
-    rows, _ = tap(trips(spark, base_dir).select(*TRIP_COLUMNS), TRIP_COLUMNS, "trip_tap")
-    return rows
+    return tap(trips(spark, base_dir).select(*TRIP_COLUMNS), TRIP_COLUMNS, "trip_tap")
+
+
+def trip_tap_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rows of ``tapped_trips``; query listeners receive the counts as the metrics ``trip_tap``."""
+    return tapped_trips(spark, base_dir)[0]
 
 
 # ---------------------------------------------------------------- keyed joins

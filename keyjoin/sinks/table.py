@@ -120,16 +120,16 @@ def upsert(
     """Merge the survivors of ``source`` into ``table`` by key.
 
     Target rows whose key the source carries are all replaced by that key's
-    single source survivor; other target rows stay, with their repeats; new keys
-    are inserted. Running it again with the same source changes nothing.
+    single source survivor; other target rows stay, with their repeats and all
+    their columns; new keys are inserted. Running it again with the same source changes nothing.
     """
     spark = source.sparkSession
     if not spark.catalog.tableExists(table):
         raise TableNotFound(f"target table {table!r} does not exist")
     finish_pending_load(spark, table)
     best = one_per_key(source, keys, columns, order_by, keep_key=True)
-    kept = with_key(spark.table(table).select(*columns), keys).join(best.select(KEY), KEY, "left_anti")
-    merged = kept.drop(KEY).unionByName(best.drop(KEY))
+    kept = with_key(spark.table(table), keys).join(best.select(KEY), KEY, "left_anti")
+    merged = kept.drop(KEY).unionByName(best.drop(KEY), allowMissingColumns=True)
     truncate_load(merged, table, staging_dir)
 
 

@@ -38,8 +38,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: b
     Records may span lines inside quotes; an empty unquoted cell is null and a
     quoted empty cell is empty text.
     """
+    # Without a header the first line break may stand inside a text, so it must not be guessed from the file.
+    line_end = {} if header else {"lineSep": "\n"}
     df = (
         spark.read.schema(schema)
+        .options(**line_end)
         .options(**_COMMON)
         .option("header", str(header).lower())
         .option("multiLine", "true")

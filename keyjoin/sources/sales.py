@@ -49,7 +49,8 @@ SALES_SCHEMA = StructType(
 
 # One CSV cell: a quoted cell (doubled quotes inside) or an unquoted run without commas,
 # starting at the line start or right after a comma.
-_CELL = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+# The quantifiers give nothing back, so the match of a long cell needs no deep stack.
+_CELL = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _US_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 _INTEGER = r"^[+-]?[0-9]+$"

@@ -63,7 +63,8 @@ def start_batch_log(
         out = f"{path}/batch_id={batch_id}"
         if _exists(batch.sparkSession, f"{out}/_SUCCESS"):
             return
-        per_batch(batch).write.mode("errorifexists").parquet(out)
+        # A folder without the mark is what a run that was stopped while writing has left.
+        per_batch(batch).write.mode("overwrite").parquet(out)
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:

@@ -54,8 +54,8 @@ def test_distinct_estimates_within_bounds(spark):
         assert abs(est[scope] - n) <= 0.05 * n
     rate = match_rate_estimate(left, right, ["trip_id", "shipper_id"]).first()[0]
     assert abs(rate - 0.5) <= 0.01
-    sampled = match_rate_estimate(left, right, ["trip_id", "shipper_id"], target_keys=2000).first()[0]
-    assert abs(sampled - 0.5) <= 0.05
+    swapped = match_rate_estimate(left, right, ["shipper_id", "trip_id"]).first()[0]
+    assert abs(swapped - 0.5) <= 0.01
 
 
 def test_hash_sample_is_reproducible_and_sized(spark):
