@@ -10,7 +10,7 @@ sequence    consecutive pairs of ordered rows per key, hot keys spread over task
 text_model  a distributed text classifier
 """
 
-from keyjoin.operators.cogroup import cogroup, cogroup_apply, cogroup_counts
+from keyjoin.operators.cogroup import cogroup, cogroup_apply, cogroup_counts, per_key
 from keyjoin.operators.joins import keyed_join
 from keyjoin.operators.project import project, tap
 from keyjoin.operators.survivor import distinct_keys, one_per_key, with_key
@@ -22,6 +22,7 @@ __all__ = [
     "distinct_keys",
     "keyed_join",
     "one_per_key",
+    "per_key",
     "project",
     "tap",
     "with_key",

@@ -16,6 +16,7 @@ keys can be arbitrarily hot.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 import pandas as pd
@@ -92,21 +93,26 @@ def cogroup_apply(
     payload: Sequence[str],
     fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
     schema: StructType | str,
-    buckets: int | None = None,
+    keys_per_bucket: int = 20_000,
 ) -> DataFrame:
     """Run ``fn`` over the rows of both sides of every key, in pandas.
 
     Each side is pre-aggregated to ``keys + payload + [weight]``: one row per
     distinct payload of a key, ``weight`` holding its row count. Keys are then
-    hashed into ``buckets`` groups and both sides of a bucket are co-grouped, so
+    hashed into groups of about ``keys_per_bucket`` keys and both sides of a bucket are co-grouped, so
     ``fn`` is called once per bucket with many keys at a time (vectorised), not
     once per key. ``fn(left_pdf, right_pdf)`` receives both bucket frames, with
     the key columns, payload columns and ``weight``, and returns rows of ``schema``.
     Key parts are compared null-safely: ``fn`` should merge on the key columns
-    with pandas, which matches missing values to each other.
+    with pandas, which matches missing values to each other. The number of
+    groups follows from an estimate of the distinct keys, so what ``fn`` gets at
+    once does not grow with the tables. ``per_key`` turns a function for one
+    key's rows into an ``fn``.
     """
     spark = left.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    both = left.select(key_fingerprint(*keys).alias("k")).unionByName(right.select(key_fingerprint(*keys).alias("k")))
+    distinct = both.agg(F.approx_count_distinct("k")).first()[0]
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(distinct / keys_per_bucket))
     bucket = F.pmod(F.xxhash64(key_fingerprint(*keys)), F.lit(n)).alias("_bucket")
 
     def weighted(df: DataFrame) -> DataFrame:
@@ -119,3 +125,25 @@ def cogroup_apply(
         return fn(lpdf.drop(columns=["_bucket"]), rpdf.drop(columns=["_bucket"]))
 
     return weighted(left).groupBy("_bucket").cogroup(weighted(right).groupBy("_bucket")).applyInPandas(run, schema)
+
+
+def per_key(
+    fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], keys: Sequence[str]
+) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """An ``fn`` for ``cogroup_apply`` that calls ``fn`` once for each key, with that key's rows of both sides.
+
+    A side without the key gives an empty frame. Repeated rows still come as one
+    row with their ``weight``. One call per key is slower than one per group.
+    """
+    keys = list(keys)
+
+    def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        number = pd.concat([left[keys], right[keys]]).groupby(keys, dropna=False, sort=False).ngroup().to_numpy()
+        sides = [
+            dict(list(side.groupby(n, sort=False)))
+            for side, n in ((left, number[: len(left)]), (right, number[len(left) :]))
+        ]
+        found = [fn(sides[0].get(i, left.iloc[:0]), sides[1].get(i, right.iloc[:0])) for i in dict.fromkeys(number)]
+        return pd.concat(found, ignore_index=True)
+
+    return run

@@ -8,13 +8,14 @@ as stored unless a job says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyjoin.operators.cogroup import cogroup
 from keyjoin.operators.components import component_roots
 from keyjoin.operators.sequence import consecutive_pairs
 from keyjoin.operators.survivor import one_per_key
+from keyjoin.plans.common import TRIP_KEY
 from keyjoin.sources.tables import read_table
 
 STATUS_COLUMNS = ("unique_key", "status", "status_change_date", "changed_by", "note")
@@ -44,7 +45,7 @@ def complaint_current_status(spark: SparkSession, base_dir: str) -> DataFrame:
 def complaint_without_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Complaints with no status row at all."""
     c = complaints(spark, base_dir).select("unique_key", "created_date", "complaint_type")
-    return c.join(status_rows(spark, base_dir).select("unique_key"), "unique_key", "left_anti")
+    return c.join(status_rows(spark, base_dir).select("unique_key").distinct(), "unique_key", "left_anti")
 
 
 def status_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -265,8 +266,6 @@ def complaint_channel_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     its own group. The share window runs over the already-aggregated rows, a
     handful of channels per week.
     """
-    from pyspark.sql import Window
-
     counts = (
         complaints(spark, base_dir)
         .groupBy(
@@ -277,3 +276,77 @@ def complaint_channel_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     week = Window.partitionBy("week_start")
     return counts.withColumn("share", (F.col("n_complaints") / F.sum("n_complaints").over(week)).cast("double"))
+
+
+def complaint_repeat_callers(spark: SparkSession, base_dir: str, days: int = 30) -> DataFrame:
+    """Trips that keep generating complaints: those named by complaints at most ``days`` days apart.
+
+    A complaint counts when another one of its trip key was created within
+    ``days`` times 24 hours of it. The nearest other complaint is always a
+    neighbour in time order, so only consecutive complaints are compared. Null
+    shipper ids equal each other; complaints without a trip id name no trip.
+    """
+    named = complaints(spark, base_dir).where(F.col("trip_id").isNotNull())
+    pairs = consecutive_pairs(
+        named.select(F.struct(*TRIP_KEY).alias("trip"), "created_date", "unique_key"),
+        "trip",
+        [F.col("created_date").asc(), F.col("unique_key").asc()],
+        ["created_date", "unique_key"],
+    )
+    apart = F.unix_micros("nxt.created_date") - F.unix_micros("cur.created_date")
+    near = pairs.where(apart <= days * 86_400_000_000)
+    return (
+        near.select("trip", F.explode(F.array("cur", "nxt")).alias("one"))
+        .distinct()
+        .groupBy("trip")
+        .agg(
+            F.count(F.lit(1)).alias("n_complaints"),
+            F.min("one.created_date").alias("first_created"),
+            F.max("one.created_date").alias("last_created"),
+        )
+        .select("trip.*", "n_complaints", "first_created", "last_created")
+    )
+
+
+def complaint_backlog_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complaints created on, and open at the end of, every UTC day the tables cover.
+
+    A complaint's last status by the end of a day tells whether it is open: any
+    status but 'closed' (case and white space ignored), or none yet. Each
+    complaint is reduced to its last status of each day before its days are
+    compared, and the running total goes over one row per day.
+    """
+    created = complaints(spark, base_dir).select("unique_key", F.to_date("created_date").alias("created_day"))
+    # White space of any kind, which a plain trim would leave.
+    is_closed = F.lower(F.regexp_replace("status", r"(?U)^\s+|\s+$", "")) == "closed"
+    changes = (
+        status_rows(spark, base_dir)
+        .where(F.col("status_change_date").isNotNull())
+        .groupBy("unique_key", F.to_date("status_change_date").alias("day"))
+        .agg(F.max(F.struct("status_change_date", "status", is_closed.alias("closed"))).alias("last"))
+        .join(created, "unique_key")
+    )
+    # What happened before a complaint was created takes effect on its first day.
+    no_status = F.lit(None).cast(changes.schema["last"].dataType)
+    states = (
+        changes.select("unique_key", F.greatest("day", "created_day").alias("day"), "last")
+        .unionByName(created.select("unique_key", F.col("created_day").alias("day"), no_status.alias("last")))
+        .groupBy("unique_key", "day")
+        .agg(F.max("last").alias("last"))
+        .select("unique_key", "day", F.when(F.col("last.closed"), 0).otherwise(1).alias("open"))
+    )
+    before = F.lag("open", 1, 0).over(Window.partitionBy("unique_key").orderBy("day"))
+    moved = states.select("day", (F.col("open") - before).alias("change")).groupBy("day").agg(F.sum("change").alias("change"))
+    new = created.groupBy(F.col("created_day").alias("day")).agg(F.count(F.lit(1)).alias("n_created"))
+    first = new.agg(F.min("day").alias("first"))
+    last = moved.agg(F.max("day").alias("last"))
+    days = first.join(last).select(F.explode(F.sequence("first", "last")).alias("day"))
+    return (
+        days.join(new, "day", "left")
+        .join(moved, "day", "left")
+        .select(
+            "day",
+            F.coalesce("n_created", F.lit(0).cast("long")).alias("n_created"),
+            F.coalesce(F.sum("change").over(Window.orderBy("day")), F.lit(0).cast("long")).alias("n_open"),
+        )
+    )

@@ -438,8 +438,10 @@ def complaint_trip_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """For complaints naming a trip: whether the trip exists and its current start station."""
     c = read_table(spark, base_dir, "complaints").where(F.col("trip_id").isNotNull())
     best = one_per_key(trips(spark, base_dir), TRIP_KEY, ["start_station_id"], TRIP_ORDER, keep_key=True)
-    best = best.select(KEY, F.struct("start_station_id").alias("_t"))
-    return with_key(c.select("unique_key", *TRIP_KEY), TRIP_KEY).join(best, KEY, "left").select(
+    # Wrapped once more, the key gets a shuffle of its own, which lets the join split a trip with very many complaints.
+    best = best.select(F.struct(KEY).alias("_k"), F.struct("start_station_id").alias("_t"))
+    named = with_key(c.select("unique_key", *TRIP_KEY), TRIP_KEY).withColumn("_k", F.struct(KEY))
+    return named.join(best, "_k", "left").select(
         "unique_key", *TRIP_KEY, F.col("_t").isNotNull().alias("trip_found"), F.col("_t.start_station_id").alias("start_station_id")
     )
 
@@ -511,3 +513,19 @@ def trip_load_latency(spark: SparkSession, base_dir: str, accuracy: int = 10_000
             "max_hours",
         )
     )
+
+
+def trip_late_load_share(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+    """Per shipper and week of the trip's start: the share of trip rows loaded over ``days`` days after it.
+
+    A row is late when ``loaded_at`` lies more than ``days`` times 24 hours after
+    ``start_time``. Weeks start on Monday (UTC). Every row counts, repeated and
+    corrected ones included; null shipper ids form their own group.
+    """
+    late = F.unix_micros("loaded_at") - F.unix_micros("start_time") > days * 86_400_000_000
+    return (
+        trips(spark, base_dir)
+        .groupBy("shipper_id", F.to_date(F.date_trunc("week", "start_time")).alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("n_late"))
+        .withColumn("late_share", (F.col("n_late") / F.col("n_rows")).cast("double"))
+    )

@@ -67,3 +67,26 @@ def test_pair_merge_handles_a_hot_key(spark):
     assert got[("k0", None)] == (1, 1, 1, 1)
     assert (None, None) not in got
     assert len(got) == 3001
+
+
+def test_merge_groups_stay_small_as_keys_grow_and_can_be_split_by_key(spark):
+    import pandas as pd
+
+    from keyjoin.operators.cogroup import cogroup_apply, per_key
+
+    def largest_group(left, right):
+        return pd.DataFrame({"n": [len(left)]})
+
+    for n in (2_000, 20_000):
+        side = spark.range(n).select(F.col("id").cast("string").alias("k"), F.lit(1).alias("v"))
+        sizes = [r.n for r in cogroup_apply(side, side, ["k"], ["v"], largest_group, "n long", keys_per_bucket=250).collect()]
+        assert sum(sizes) == n and max(sizes) < 500
+
+    def both(left, right):
+        known = [k for k in (*left["k"], *right["k"]) if isinstance(k, str)]
+        return pd.DataFrame({"k": [known[0] if known else None], "l": [left["weight"].sum()], "r": [right["weight"].sum()]})
+
+    left = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), (None, 1)], "k string, v int")
+    right = spark.createDataFrame([("a", 1), ("b", 1), (None, 5), (None, 6)], "k string, v int")
+    out = cogroup_apply(left, right, ["k"], ["v"], per_key(both, ["k"]), "k string, l long, r long")
+    assert {tuple(r) for r in out.collect()} == {("a", 3, 1), ("b", 0, 1), (None, 1, 2)}
