@@ -29,7 +29,6 @@ def run_join_job(
     order_by: Sequence[str] = (),
     how: str = "matched",
     key_mode: str = "tuple",
-    staging_dir: str | None = None,
 ) -> None:
     """Match two query results on ``keys`` and replace ``target`` with the result.
 
@@ -40,7 +39,7 @@ def run_join_job(
     left = read_query(spark, left_sql)
     right = read_query(spark, right_sql)
     result = keyed_join(left, right, keys, how, columns, order_by=order_by, key_mode=key_mode)
-    truncate_load(result, target, staging_dir)
+    truncate_load(result, target)
 
 
 def load_matched_trips(spark: SparkSession, left_sql: str, right_sql: str, target: str) -> None:

@@ -6,18 +6,22 @@
 2. The result is aligned to the target by column name: target order, target
    types, null for target columns the result lacks; a result column the target
    lacks is an error.
-3. The result is computed and written to a staging folder first. Any failure of
-   the query happens here, while the target is untouched; it also lets a job
-   read the very table it replaces.
-4. The staged rows replace the target with a static ``INSERT OVERWRITE``, so
-   every old row and partition is removed, and an empty result empties it.
-
-Before the final copy, the staged folder is recorded in the table property
-``keyjoin.pending_load``, and the property is cleared once the copy is done. If
-the copy is interrupted (a lost driver), the next load of that table first
-finishes the recorded copy, so the target ends up with either the old or the
-new rows, never a part. The staging folder lives under the session's shared
-checkpoint folder; a load removes its own staging folder after success.
+3. The result is computed and written to a new folder. Any failure of the query
+   or of the write happens here, while the target is untouched; it also lets a
+   job read the very table it replaces.
+4. The table is pointed at the new folder, one change in the catalog: readers
+   and a failed run see either all old rows or all new ones. An empty result
+   empties the table.
+
+The new folder stands beside the old one. The old one stays: running queries may
+still read it. ``truncate_load`` returns its path, so that whoever runs the
+warehouse can remove it later.
+
+A partitioned, bucketed or non-Parquet table can't be switched like this. Its rows
+go to a staging folder under the session's shared checkpoint folder and are copied
+from there by a static ``INSERT OVERWRITE``. The staging folder is recorded in the table property ``keyjoin.pending_load`` until the copy is done;
+if the copy is interrupted (a lost driver), the next load of the table finishes
+it first, so it ends up with either the old or the new rows, never a part.
 
 ``upsert`` and ``incremental_load`` compute the new table contents from the old
 contents plus new rows and then replace the table through ``truncate_load``, so
@@ -26,6 +30,7 @@ reruns are idempotent and a failed run leaves the old contents in place.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +67,8 @@ def align_to_table(df: DataFrame, table: str) -> DataFrame:
 
 
 PENDING_LOAD = "keyjoin.pending_load"
+# Stands between a table's first folder name and the id of the load that wrote a later one.
+LOADED = "-load-"
 
 
 def _table_property(spark: SparkSession, table: str, key: str) -> str | None:
@@ -94,19 +101,45 @@ def finish_pending_load(spark: SparkSession, table: str) -> bool:
     return True
 
 
-def truncate_load(df: DataFrame, table: str, staging_dir: str | None = None) -> None:
-    """Replace all rows of the existing table ``table`` with the rows of ``df``."""
-    spark = df.sparkSession
-    aligned = align_to_table(df, table)
-    finish_pending_load(spark, table)
-    own_staging = staging_dir is None
-    staging = staging_dir or shared_dir(spark, "staging")
+def _switchable_location(spark: SparkSession, table: str) -> str | None:
+    """The folder of a plain Parquet table; None if its rows can't be replaced by pointing it elsewhere."""
+    if any(c.isPartition or c.isBucket for c in spark.catalog.listColumns(table)):
+        return None
+    about = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    return about.get("Location") if about.get("Provider", "").lower() == "parquet" else None
+
+
+def _point_at(spark: SparkSession, table: str, folder: str) -> None:
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+
+
+def _replace_by_copy(aligned: DataFrame, table: str) -> None:
+    spark = aligned.sparkSession
+    staging = shared_dir(spark, "staging")
     aligned.write.mode("errorifexists").parquet(staging)
     spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{PENDING_LOAD}' = '{staging}')")
     _copy_into(spark, staging, table)
     spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ('{PENDING_LOAD}')")
-    if own_staging:
-        _remove_dir(spark, staging)
+    _remove_dir(spark, staging)
+
+
+def truncate_load(df: DataFrame, table: str) -> str | None:
+    """Replace all rows of the existing table ``table`` with the rows of ``df``.
+
+    Returns the folder that held the old rows when the table moved to a new one.
+    """
+    spark = df.sparkSession
+    aligned = align_to_table(df, table)
+    finish_pending_load(spark, table)
+    old = _switchable_location(spark, table)
+    if old is None:
+        _replace_by_copy(aligned, table)
+        return None
+    new = f"{old.rstrip('/').split(LOADED)[0]}{LOADED}{uuid.uuid4().hex[:12]}"
+    aligned.write.mode("errorifexists").parquet(new)
+    _point_at(spark, table, new)
+    return old
 
 
 def upsert(
@@ -115,7 +148,6 @@ def upsert(
     keys: Sequence[str],
     columns: Sequence[str],
     order_by: Sequence[str] = (),
-    staging_dir: str | None = None,
 ) -> None:
     """Merge the survivors of ``source`` into ``table`` by key.
 
@@ -130,7 +162,7 @@ def upsert(
     best = one_per_key(source, keys, columns, order_by, keep_key=True)
     kept = with_key(spark.table(table), keys).join(best.select(KEY), KEY, "left_anti")
     merged = kept.drop(KEY).unionByName(best.drop(KEY), allowMissingColumns=True)
-    truncate_load(merged, table, staging_dir)
+    truncate_load(merged, table)
 
 
 def _after_mark(current: DataFrame, mark_column: str):
@@ -157,7 +189,6 @@ def incremental_load(
     columns: Sequence[str],
     order_by: Sequence[str],
     mark_column: str,
-    staging_dir: str | None = None,
 ) -> None:
     """Merge the rows of ``source`` newer than the table's high-water mark into the keyed table.
 
@@ -165,14 +196,16 @@ def incremental_load(
     greatest ``mark_column`` is the high-water mark, so the mark is stored with
     the data and moves exactly when the data does. A run takes the source rows
     after the mark (all rows when the table is empty), merges them with the
-    current survivors and replaces the table. A repeated run takes nothing new;
+    current survivors and replaces the table; other columns of the table keep
+    their values in rows that no newer one replaces. A repeated run takes nothing new;
     a failed run leaves the old table and mark in place.
     """
     spark = source.sparkSession
     if not spark.catalog.tableExists(table):
         raise TableNotFound(f"target table {table!r} does not exist")
     finish_pending_load(spark, table)
-    current = spark.table(table).select(*columns)
+    current = spark.table(table)
     fresh = source.select(*columns).where(_after_mark(current, mark_column))
-    merged = one_per_key(current.unionByName(fresh), keys, columns, order_by)
-    truncate_load(merged, table, staging_dir)
+    kept = [*columns, *(c for c in current.columns if c not in columns)]
+    merged = one_per_key(current.unionByName(fresh, allowMissingColumns=True), keys, kept, order_by)
+    truncate_load(merged, table)

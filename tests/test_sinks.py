@@ -7,6 +7,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from keyjoin.sinks import table
 from keyjoin.sinks.table import TableNotFound, incremental_load, truncate_load, upsert
 
 DDL = "trip_id STRING, shipper_id STRING, start_station_id STRING, start_station_name STRING"
@@ -123,7 +124,7 @@ def test_incremental_load_over_several_runs_equals_latest(spark, scratch):
 def test_an_interrupted_copy_is_finished_by_the_next_load(spark, scratch):
     from keyjoin.sinks.table import PENDING_LOAD
 
-    t = make_table(spark, scratch, rows=[("k1", "s", "old", "x"), ("k2", "s", "keep", "y")])
+    t = make_table(spark, scratch, rows=[("k1", "s", "old", "x"), ("k2", "s", "keep", "y")], partitioned_by="start_station_name")
     # Simulate a load that staged its result and was lost during the final copy.
     staged = f"{scratch}/staged-{t}"
     frame(spark, [("k1", "s", "new", "x"), ("k2", "s", "keep", "y")]).write.parquet(staged)
@@ -133,3 +134,36 @@ def test_an_interrupted_copy_is_finished_by_the_next_load(spark, scratch):
     upsert(src, t, ["trip_id", "shipper_id"], COLS, ["ts"])
     assert rows_of(spark, t) == sorted([("k1", "s", "new", "x"), ("k2", "s", "keep", "y"), ("k3", None, "n", None)], key=repr)
     assert spark.sql(f"SHOW TBLPROPERTIES {t}").where(f"key = '{PENDING_LOAD}'").count() == 0
+
+
+@pytest.mark.parametrize("load", ["replace", "upsert"])
+def test_a_load_that_fails_in_its_last_step_leaves_the_old_rows(spark, scratch, monkeypatch, load):
+    old = [("k1", "s", "old", "x"), ("k2", "s", "keep", "y")]
+    t = make_table(spark, scratch, rows=old)
+
+    def lost(*_):
+        raise ConnectionError("catalog lost, made up for the test")
+
+    new = frame(spark, [("k1", "s", "new", "x")])
+    run = (lambda: truncate_load(new, t)) if load == "replace" else (lambda: upsert(new, t, ["trip_id", "shipper_id"], COLS))
+    with monkeypatch.context() as m:
+        m.setattr(table, "_point_at", lost)
+        with pytest.raises(ConnectionError):
+            run()
+    assert rows_of(spark, t) == old
+    run()
+    assert ("k1", "s", "new", "x") in rows_of(spark, t)
+
+
+def test_a_load_keeps_the_old_folder_for_running_queries(spark, scratch):
+    t = make_table(spark, scratch, rows=[("old", "s", "9", "x")])
+    replaced = truncate_load(frame(spark, [("new", "s", "1", "n")]), t)
+    assert [r.trip_id for r in spark.read.parquet(replaced).collect()] == ["old"]
+    truncate_load(frame(spark, [("newer", "s", "1", "n")]), t)
+    assert [r.trip_id for r in spark.table(t).collect()] == ["newer"]
+
+
+def test_incremental_load_keeps_other_columns_of_untouched_rows(spark, scratch):
+    t = make_table(spark, scratch, ddl="k STRING, v INT, note STRING", rows=[("a", 1, "mine"), ("b", 2, "gone")])
+    incremental_load(spark.createDataFrame([("b", 3)], "k string, v int"), t, ["k"], ["k", "v"], ["v"], "v")
+    assert rows_of(spark, t) == [("a", 1, "mine"), ("b", 3, None)]
