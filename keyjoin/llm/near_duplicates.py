@@ -167,8 +167,8 @@ def _in_blocks(members: DataFrame, key: Column, blocks: Column) -> DataFrame:
     )
 
 
-def _nodes(docs: DataFrame) -> DataFrame:
-    """One row per distinct text: ``node``, its copies, a document that has it, shingle count and MinHash values."""
+def _signed(docs: DataFrame) -> DataFrame:
+    """Every row's ``doc_id`` and ``node``, with the shingle count and MinHash values of its text."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,11 +184,13 @@ def _nodes(docs: DataFrame) -> DataFrame:
                 }
             )
 
-    rows = docs.where(F.col("node").isNotNull()).select(
-        "doc_id", "node", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("words")
-    )
-    signed = rows.mapInArrow(sign, "doc_id long, node binary, size long, values binary")
-    return signed.groupBy("node").agg(
+    rows = docs.select("doc_id", "node", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("words"))
+    return rows.mapInArrow(sign, "doc_id long, node binary, size long, values binary")
+
+
+def _nodes(signed: DataFrame) -> DataFrame:
+    """One row per distinct text: ``node``, its copies, a document that has it, shingle count and MinHash values."""
+    return signed.where(F.col("node").isNotNull()).groupBy("node").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("doc_id").alias("first_id"),
         F.max("size").alias("size"),
@@ -305,8 +307,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     copies included. Documents with equal ``node`` have the same words.
     """
     docs = _with_node(docs.select("doc_id", "text"))
-    nodes = stored(_nodes(docs), "near-nodes")
-    groups = stored(component_roots(_candidate_links(nodes)), "near-groups")
+    signed = stored(_signed(docs), "near-signatures")
+    nodes = stored(_nodes(signed), "near-nodes")
+    # The component search reads its edges many times, so the comparisons are done once and stored.
+    groups = stored(component_roots(stored(_candidate_links(nodes), "near-candidates")), "near-groups")
     verified = stored(_verified(docs, nodes, groups), "near-links")
     roots = component_roots(verified.select(F.col("node").alias("src"), F.col("least").alias("dst")))
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
@@ -320,7 +324,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     table = classes.join(least.select("r.root", "class_id"), "root").select(
         "node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
-    return docs.select("doc_id", "node").join(stored(table, "near-classes"), "node", "left").select(
+    return signed.select("doc_id", "node").join(stored(table, "near-classes"), "node", "left").select(
         "doc_id",
         "node",
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
