@@ -58,7 +58,8 @@ def component_roots(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(node, root)`` for every node that has an edge; ``root`` is its component's minimum.
 
     ``edges`` has columns ``src`` and ``dst`` of one orderable type; direction,
-    duplicates and self-loops do not matter.
+    duplicates and self-loops do not matter. It is read more than once. Edges that
+    already link every node to its component's minimum take no round.
     """
     shared_root(edges.sparkSession)  # checkpoints below need the shared folder
     e = (
@@ -67,9 +68,9 @@ def component_roots(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         .distinct()
     )
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
         if _is_star_forest(e):
             break
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return e.select(F.col("src").alias("node"), F.col("dst").alias("root")).unionByName(
