@@ -16,7 +16,9 @@ least 0.8. The join works in four steps:
 
 Pairs never leave the task that compares them: a task returns links that span
 what it found, and counts. A band or group with many members is cut into
-blocks, and every pair of blocks is its own piece of work.
+blocks, and every pair of blocks is its own piece of work. A piece's rows come
+in the order of their nodes, so what it links, it links to the least node; most
+groups then need no further search for their components.
 
 Defined cases: white space and nothing else separates words; case counts. A text
 of fewer than five words is one shingle. A text without words, or a null one, is
@@ -222,7 +224,7 @@ def _candidate_links(nodes: DataFrame) -> DataFrame:
     return (
         pieces.join(nodes.select("node", "values"), "node")
         .repartition("group")
-        .sortWithinPartitions("group")
+        .sortWithinPartitions("group", "node")
         .mapInArrow(compare, "src binary, dst binary")
     )
 
@@ -288,7 +290,7 @@ def _verified(docs: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame
         pieces.select("node", "group", "side", "copies")
         .join(texts, "node")
         .repartition("group")
-        .sortWithinPartitions("group")
+        .sortWithinPartitions("group", "node")
         .mapInArrow(verify, "node binary, links long, least binary")
     )
 
