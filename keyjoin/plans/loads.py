@@ -11,12 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keyjoin.functions.keys import KEY
 from keyjoin.operators.joins import keyed_join
+from keyjoin.operators.survivor import with_key
 from keyjoin.plans.common import MANIFEST_ORDER, TRIP_COLUMNS, TRIP_KEY, TRIP_ORDER, manifests
 from keyjoin.plans.complaints import latest_status_join
 from keyjoin.sinks.table import incremental_load, truncate_load, upsert
-from keyjoin.sources.tables import read_query
+from keyjoin.sources.tables import read_query, read_table
 
 
 def run_join_job(
@@ -60,3 +63,41 @@ def upsert_manifests(spark: SparkSession, base_dir: str, target: str) -> None:
 def load_trip_increment(source: DataFrame, target: str) -> None:
     """Merge trips loaded after the target's high-water mark into the keyed latest-row table."""
     incremental_load(source, target, TRIP_KEY, [*TRIP_COLUMNS, "loaded_at"], TRIP_ORDER, "loaded_at")
+
+
+def trip_master(trips: DataFrame, manifests: DataFrame, stations: DataFrame) -> DataFrame:
+    """One master record per trip key of either feed, each field from its most recent known value.
+
+    Start station and weight are chosen separately: the non-null value with the
+    latest date (``loaded_at`` or ``reported_at``), ties going to the trip feed and
+    then to the greatest value. ``station_source`` and ``weight_source`` name the
+    feed it came from. Both are partial aggregates, so repeated rows stay in their task.
+    """
+
+    def feed(df: DataFrame, source: str, date: str, weight: str) -> DataFrame:
+        return with_key(df, TRIP_KEY).select(
+            KEY, F.col(date).alias("at"), F.lit(source).alias("source"), "start_station_id", F.col(weight).alias("weight_kg")
+        )
+
+    def newest(value: str):
+        # 'trip' sorts after 'manifest', which settles ties of the date.
+        return F.max(F.when(F.col(value).isNotNull(), F.struct("at", "source", value)))
+
+    both = feed(trips, "trip", "loaded_at", "cargo_kg").unionByName(feed(manifests, "manifest", "reported_at", "declared_kg"))
+    best = both.groupBy(KEY).agg(newest("start_station_id").alias("s"), newest("weight_kg").alias("w"))
+    known = stations.select(F.col("station_id").alias("start_station_id"), "station_name", "city")
+    return (
+        best.select(
+            f"{KEY}.*", "s.start_station_id", F.col("s.source").alias("station_source"), "w.weight_kg", F.col("w.source").alias("weight_source")
+        )
+        .join(known, "start_station_id", "left")
+        .select(
+            *TRIP_KEY, "start_station_id", "station_source", "station_name", "city", "weight_kg", "weight_source"
+        )
+    )
+
+
+def load_trip_master(spark: SparkSession, base_dir: str, target: str) -> None:
+    """Replace ``target`` with the master records of both trip feeds."""
+    feeds = (read_table(spark, base_dir, name) for name in ("shipping_trips", "trip_manifests", "stations"))
+    truncate_load(trip_master(*feeds), target)
