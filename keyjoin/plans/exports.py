@@ -15,7 +15,7 @@ from keyjoin.plans.common import TRIP_COLUMNS, manifests, trips
 from keyjoin.plans.complaints import latest_status_join
 from keyjoin.plans.trips import matched_trips
 from keyjoin.session import shared_dir
-from keyjoin.sinks.text import export_lines, export_lines_by
+from keyjoin.sinks.text import export_lines, export_lines_by, value_of_folder
 from keyjoin.sources.csv import read_csv, write_csv
 from keyjoin.sources.tables import read_query, register_tables
 
@@ -63,7 +63,7 @@ def read_lines_by(spark: SparkSession, path: str, by: str) -> DataFrame:
         back = spark.read.schema(f"value string, {by} string").text(path)
     finally:
         spark.conf.set(key, previous)
-    return back.select(by, F.col("value").alias("line"))
+    return back.select(value_of_folder(F.col(by)).alias(by), F.col("value").alias("line"))
 
 
 TRIP_CSV_SCHEMA = (

@@ -30,9 +30,10 @@ def test_csv_round_trip_of_random_text(spark, scratch, rows):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
 
 
-def test_folder_per_shipper_keeps_null_and_text_null_apart(spark, scratch):
-    # Made-up trips: a null shipper, the text 'null', escaped characters and a hot shipper.
+def test_folder_per_shipper_keeps_null_empty_and_text_null_apart(spark, scratch):
+    # Made-up trips: a null shipper, empty text, the text 'null', control and escaped characters and a hot shipper.
     rows = [("t1", None, "1", "a"), ("t2", "null", "2", "b"), ("t3", "A#1/x y", "3", None), ("t4", " pad ", "4", "d")]
+    rows += [("t5", "", "5", "e"), ("t6", "\x01", "6", "f")]
     rows += [(f"h{i}", "HOT", "5", "e") for i in range(200)]
     df = spark.createDataFrame(rows, "trip_id string, shipper_id string, start_station_id string, start_station_name string")
     cols = ["trip_id", "shipper_id", "start_station_id", "start_station_name"]
