@@ -7,7 +7,9 @@ have used up and from which node the rest continues. So each character is read
 once, and only numbers are kept.
 
 Pieces that begin with the vocabulary's blank sign start words, the others
-continue them. A word that cannot be cut counts as one unknown piece.
+continue them. Where the sign is a piece of its own, a word that no longer piece
+starts is cut into the sign and continuing pieces. A word that cannot be cut
+counts as one unknown piece.
 
 Defined cases: ASCII white space separates words; null and empty texts have no
 words and no tokens.
@@ -32,7 +34,10 @@ CHARS = 1 << 21
 
 
 class PieceCounter:
-    """The automaton of a vocabulary: pieces that start words, and pieces that continue them."""
+    """The automaton of a vocabulary: pieces that start words, and pieces that continue them.
+
+    ``starts`` come without their blank sign, so the sign as a piece of its own is the empty string.
+    """
 
     def __init__(self, starts: list[str], inner: list[str]):
         child: dict[int, int] = {}
@@ -52,6 +57,8 @@ class PieceCounter:
         for node, _ in parent[2:]:
             depth.append(depth[node] + 1)
         fail, used = [NOWHERE] * len(parent), [0] * len(parent)
+        if "" in starts:
+            fail[START], used[START] = INNER, 1
         for node in sorted(range(2, len(parent)), key=depth.__getitem__):
             if ends[node]:
                 fail[node], used[node] = INNER, 1

@@ -84,6 +84,13 @@ def test_piece_counts_equal_greedy_cutting(odd, empty):
     assert piece_counts.count_pieces(empty).count() == 0
 
 
+def test_the_blank_sign_alone_starts_words():
+    counter = piece_counts.PieceCounter(["", "wo", "work"], ["漢", "漢字", "w", "o", "r", "x"])
+    # Sign + 漢字 + 漢; sign + x; wo + r + x; not even the sign helps where a character is missing.
+    assert counter._count(["漢字漢", "x", "worx", "漢?", "?"]) == [3, 2, 3, 0, 0]
+    assert piece_counts.counter().count(["数据获取"]) == [(1, 3, 0)]
+
+
 @pytest.mark.parametrize("shards", [1, 3, 40])
 def test_shards_are_even_and_gapless(spark, odd, shards):
     hot = spark.range(500).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("doc_id"), "id")
