@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyjoin.llm.byte_bpe import encoding
+from keyjoin.llm.byte_bpe import encode
 from keyjoin.llm.storage import number_within, stored
 from keyjoin.sources.tables import read_table
 
@@ -42,12 +42,11 @@ def token_pieces(docs: DataFrame, size: int = SEQUENCE, tokenizer_dir: str | Non
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(tokenizer_dir).encode_ordinary
         for batch in batches:
             rows: list[tuple] = []
             waiting = 0
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.array([*encode(text.as_py() or ""), END], "<u4")
+                ids = np.array([*encode(text.as_py() or "", tokenizer_dir), END], "<u4")
                 first = (len(ids) - 1) % size + 1
                 for piece, end in enumerate(range(first, len(ids) + 1, size)):
                     start = max(0, end - size) if piece else 0

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from keyjoin.llm import (
     compression_quality,
@@ -202,6 +203,20 @@ def test_packing_keeps_every_token_once(odd, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_ids_equal_the_vocabulary_library_on_hard_texts(spark):
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    library.encode_special_tokens = True
+    # Made-up texts: very long white space, and the name of a special token, which is ordinary text in a document.
+    texts = ["a" + " " * 1_200_000 + "b", "\n\t" * 600_000, "a <|endoftext|> b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found: dict[int, bytes] = {}
+    for r in packing.token_pieces(docs).orderBy("doc_id", "piece").collect():
+        found[r.doc_id] = found.get(r.doc_id, b"") + r.ids
+    for i, text in enumerate(texts):
+        ids = [*library.encode(text, add_special_tokens=False).ids, packing.END]
+        assert np.frombuffer(found[i], "<u4").tolist() == ids
+
+
 def test_two_fit_replaces_the_smallest():
     # 6 leaves a gap of 4; 3 fits, and then 2 + 2 fill the gap that 3 leaves open.
     assert packing.fillings({6: 1, 3: 1, 2: 2}, size=10) == [(1, Counter({6: 1, 2: 2})), (1, Counter({3: 1}))]
