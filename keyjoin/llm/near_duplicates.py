@@ -302,11 +302,12 @@ def _with_node(docs: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id, node, class_id, n_links``.
+    """One row per row of ``docs`` (``doc_id``, ``text``): ``doc_id, node, root, class_id, n_links``.
 
     ``class_id`` is the smallest ``doc_id`` among the documents connected by
     links; ``n_links`` counts the other documents that a document is linked to,
-    copies included. Documents with equal ``node`` have the same words.
+    copies included. Documents with equal ``node`` have the same words, and those
+    with equal ``root`` are of one class, also where ids are null or repeated.
     """
     docs = _with_node(docs.select("doc_id", "text"))
     signed = stored(_signed(docs), "near-signatures")
@@ -324,11 +325,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     )
     least = classes.groupBy(F.struct("root").alias("r")).agg(F.min("first_id").alias("class_id"))
     table = classes.join(least.select("r.root", "class_id"), "root").select(
-        "node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        "node", "root", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     )
     return signed.select("doc_id", "node").join(stored(table, "near-classes"), "node", "left").select(
         "doc_id",
         "node",
+        "root",
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
         F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
     )
@@ -346,7 +348,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """
     classes = near_duplicate_classes(docs)
     chosen = classes.where(F.col("node").isNotNull() & F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy(
-        "doc_id"
+        "root", "doc_id"
     ).agg(F.min("node").alias("_node"))
     rows = _with_node(docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))).drop("text")
     match = rows["doc_id"].eqNullSafe(chosen["doc_id"]) & (rows["node"] == chosen["_node"])

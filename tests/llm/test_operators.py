@@ -240,6 +240,13 @@ def test_near_duplicates_equal_brute_force(spark, sf0001, odd, empty):
     assert near_duplicates.keep_one_of_each(empty).count() == 0
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(20)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[3]), (None, texts[0]), (6, texts[3])]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == texts
+
+
 def test_blocks_of_a_large_group_lose_no_link():
     sets = [np.arange(i, i + 100, dtype=np.uint64) for i in range(6)]
     one = near_duplicates.exact_links(sets, np.full(6, -1))
