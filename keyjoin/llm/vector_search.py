@@ -11,7 +11,10 @@ blocks is a piece of work that returns its k best for each query.
 
 Defined cases: vectors that are null, empty, zero, or hold null or non-finite
 components take no part, and neither do those of another length than most.
-Equal scores are ordered by id. A query never finds rows with its own id.
+Equal scores are ordered by id. A query never finds rows with its own id. Rows
+repeated in id and vector count once, as queries and as neighbours. Different
+vectors under one id are ranked together when they are queries, and each takes
+a place of its own when found.
 """
 
 from __future__ import annotations
@@ -111,7 +114,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, bits: int = BITS)
     kind = same.schema["embedding"].dataType.simpleString()
     fields = f"vec_id long, embedding {kind}, is_query boolean, code binary, length double, match double"
     rows = same.select(F.col("vec_id").cast("long"), "embedding", F.coalesce("_query", F.lit(False)).alias("is_query"))
-    table = stored(rows.mapInArrow(index, fields), "codes")
+    distinct = rows.groupBy("vec_id", "embedding").agg(F.bool_or("is_query").alias("is_query"))
+    table = stored(distinct.mapInArrow(index, fields), "codes")
     n = table.agg(F.count(F.lit(1)).alias("all"), F.count_if("is_query").alias("queries")).first()
     columns, lines = -(-n["all"] // CANDIDATES) or 1, -(-n["queries"] // QUERIES) or 1
 

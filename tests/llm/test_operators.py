@@ -187,6 +187,16 @@ def test_neighbours_equal_brute_force(spark):
     assert vector_search.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_vectors_count_once(spark):
+    points = np.random.default_rng(1).standard_normal((60, 8))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    once, twice = (
+        [(r.query_id, r.rank, r.vec_id) for r in vector_search.nearest(t, F.col("vec_id") < 3).orderBy("query_id", "rank").collect()]
+        for t in (table, table.unionAll(table))
+    )
+    assert len(once) == 60 and twice == once
+
+
 def test_packing_keeps_every_token_once(odd, empty):
     pieces = packing.token_pieces(odd, size=100)
     packed = packing.pack(pieces, size=100).collect()
