@@ -132,5 +132,6 @@ def keep_clean_hosts(docs: DataFrame) -> DataFrame:
     """The documents that pass the rules and do not come from a failing host, with their own columns."""
     flagged = measure(docs.select("text", "source", F.struct(*docs.columns).alias("_row")))
     measured = stored(flagged.select("_row", "source", "base_failed"), "rules")
-    kept = measured.where(~F.col("base_failed")).join(failing_hosts(measured, "source"), "source", "left_anti")
-    return kept.select("_row.*")
+    # Stored, so that its size is known: a short list is sent to the documents, which then stay where they are.
+    failing = stored(failing_hosts(measured, "source"), "failing-hosts")
+    return measured.where(~F.col("base_failed")).join(failing, "source", "left_anti").select("_row.*")

@@ -342,15 +342,14 @@ def document_near_duplicates(spark, base_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each class: the one with the smallest id; texts without words all stay.
-
-    Rows equal in id and words count as one document.
-    """
-    classes = near_duplicate_classes(docs)
-    chosen = classes.where(F.col("node").isNotNull() & F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy(
-        "root", "doc_id"
-    ).agg(F.min("node").alias("_node"))
-    rows = _with_node(docs.select("doc_id", "text", F.struct(*docs.columns).alias("_row"))).drop("text")
-    match = rows["doc_id"].eqNullSafe(chosen["doc_id"]) & (rows["node"] == chosen["_node"])
-    kept = rows.join(chosen, match, "left_semi").dropDuplicates(["doc_id", "node"])
-    return kept.unionByName(rows.where(F.col("node").isNull())).select("_row.*")
+    """One document of each class: the one with the smallest id, nulls last; texts without words all stay."""
+    rows = docs.select(F.monotonically_increasing_id().alias("_id"), F.struct(*docs.columns).alias("_row"))
+    rows = stored(rows, "near-rows")
+    # The choice is made on numbers alone, and each document is read once more to drop those not chosen.
+    numbers = rows.select("_id", F.col("_row.doc_id").alias("doc_id"))
+    classes = near_duplicate_classes(rows.select(F.col("_id").alias("doc_id"), "_row.text"))
+    members = classes.where(F.col("node").isNotNull()).select(F.col("doc_id").alias("_id"), "root").join(numbers, "_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_id")
+    chosen = members.groupBy("root").agg(F.min(order).alias("first")).select(F.col("first._id").alias("_id"))
+    dropped = stored(members.select("_id").join(chosen, "_id", "left_anti"), "near-dropped")
+    return rows.join(dropped, "_id", "left_anti").select("_row.*")
