@@ -12,11 +12,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyjoin.session import shared_dir
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -98,7 +100,7 @@ def judge_urls(
     # Both verdicts weigh the same, however rare blocked URLs are.
     weight = F.when(F.col("label") == 1, 0.5 / counts[1.0]).otherwise(0.5 / counts[0.0]) * sum(counts.values())
     train = hashing.transform(known.withColumn("_grams", _grams()).withColumn("weight", weight))
-    model = LogisticRegression(
+    fitted = LogisticRegression(
         featuresCol="_features",
         weightCol="weight",
         regParam=0.01,
@@ -108,6 +110,10 @@ def judge_urls(
         rawPredictionCol="_raw",
         probabilityCol="_probability",
     ).fit(train)
+    # A fitted model holds the session, which can't always be sent to executors; a loaded one doesn't.
+    path = shared_dir(pages.sparkSession, "url-model")
+    fitted.save(path)
+    model = LogisticRegressionModel.load(path)
     scored = model.transform(hashing.transform(judged.withColumn("_grams", _grams())))
     verdict = F.coalesce("_ruled", F.when(F.col("_blocked") == 1, "block").otherwise("allow"))
     return scored.select("page_id", "host", "path", "rule", verdict.alias("verdict"))

@@ -265,6 +265,8 @@ def test_blocks_of_a_large_group_lose_no_link():
 
 
 def test_url_parts_rules_and_model(spark):
+    # A session that has observed metrics can no longer be sent to executors, so the model must not hold it.
+    spark.range(3).observe("counted", F.count(F.lit(1)).alias("n")).collect()
     urls = [None, "no scheme", "https://WWW.Example.ORG/es/1?x", "http://a.com/de/", "http://a.com?q", "x://bad-casino.net/en"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     known = [(f"http://casino{i}.net/en/{i}", 1) for i in range(20)] + [(f"http://garden{i}.net/en/{i}", 0) for i in range(40)]
