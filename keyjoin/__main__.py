@@ -7,7 +7,7 @@ match-load   Match two SQL query results on key columns and replace an existing
              with one survivor row per matched key (the trip match job).
 run          Run one of the ready-made jobs over a folder of Parquet tables and write its
              result as Parquet to ``--out``.
-compact      Fold a stream batch log (deliveries, latest or hourly) into a snapshot, so
+compact      Fold a stream batch log (deliveries, latest, hourly or overdue) into a snapshot, so
              readers of the keyed table skip the folded batches.
 """
 
@@ -24,10 +24,10 @@ def _csv(text: str) -> list[str]:
 
 
 def _ready_made():
-    from keyjoin.plans import complaints, exports, messages, sales, trips
+    from keyjoin.plans import audits, complaints, exports, forecasts, messages, sales, trips
 
     jobs = {}
-    for module in (trips, complaints, sales, exports, messages):
+    for module in (trips, audits, forecasts, complaints, sales, exports, messages):
         for name in dir(module):
             if name.startswith(("trip_", "complaint_", "sales_", "station_", "status_", "shipper_", "matched_")):
                 fn = getattr(module, name)
@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     r.add_argument("--out", required=True, help="folder to write the result to (must not exist)")
 
     c = sub.add_parser("compact", help="fold a stream batch log into a snapshot")
-    c.add_argument("kind", choices=["deliveries", "latest", "hourly"])
+    c.add_argument("kind", choices=["deliveries", "latest", "hourly", "overdue"])
     c.add_argument("--log", required=True, help="folder of the batch log")
 
     args = parser.parse_args(argv)
@@ -79,12 +79,13 @@ def main(argv: list[str] | None = None) -> int:
         )
         return 0
     if args.job == "compact":
-        from keyjoin.streaming import topic
+        from keyjoin.streaming import overdue, topic
 
         compact = {
             "deliveries": topic.compact_delivery_counts,
             "latest": topic.compact_latest_per_trip,
             "hourly": topic.compact_hourly_station_counts,
+            "overdue": overdue.compact_overdue,
         }[args.kind]
         upto = compact(spark, args.log)
         print("nothing new to compact" if upto is None else f"compacted up to batch {upto}")

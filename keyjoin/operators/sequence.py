@@ -26,12 +26,23 @@ def consecutive_pairs(
     order_names: Sequence[str],
     partitions: int | None = None,
 ) -> DataFrame:
-    """Every row of ``df`` but the last of its key, with ``seq`` and the next row.
+    """Every row of ``df`` but the last of its key, with ``seq`` and the next row, as ``with_next`` returns them."""
+    return with_next(df, key, order, order_names, partitions).where(F.col("nxt").isNotNull())
+
+
+def with_next(
+    df: DataFrame,
+    key: str,
+    order: Sequence[Column],
+    order_names: Sequence[str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Every row of ``df`` with ``seq`` and the next row of its key.
 
     ``order`` are the sort expressions (for example ``F.col("t").asc()``) over
     the columns ``order_names``; rows must be distinct in ``(key, *order_names)``.
     Output: ``key``, ``seq`` (1 for a key's first row), ``cur`` and ``nxt``,
-    structs of ``order_names`` for the row and its successor.
+    structs of ``order_names`` for the row and its successor, null for the last.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -63,4 +74,4 @@ def consecutive_pairs(
         (F.col("_offset") + F.col("_idx")).cast("int").alias("seq"),
         "cur",
         F.coalesce("_next", "_next_first").alias("nxt"),
-    ).where(F.col("nxt").isNotNull())
+    )

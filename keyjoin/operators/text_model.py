@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyjoin.operators.fitted import detached
+
 
 def canonical_label(c: str):
     """A label with case, surrounding blanks and inner runs of blanks normalised: ' late  DELIVERY' -> 'Late Delivery'."""
@@ -44,7 +46,8 @@ def fit_text_classifier(
     fitted = Pipeline(stages=stages).fit(labelled)
     labels = fitted.stages[0].labels
     # The label indexer is only needed for training; scoring rows have no label.
-    return PipelineModel(stages=[*fitted.stages[1:], IndexToString(inputCol="_pred", outputCol="_predicted", labels=labels)])
+    named = IndexToString(inputCol="_pred", outputCol="_predicted", labels=labels)
+    return detached(PipelineModel(stages=[*fitted.stages[1:], named]), labelled.sparkSession)
 
 
 def predict_text_class(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:

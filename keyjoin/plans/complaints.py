@@ -164,31 +164,38 @@ def latest_status_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return c.join(s, "unique_key").select("unique_key", "complaint_type", "complaint_description", "status", "status_change_date")
 
 
-def _with_text(df: DataFrame) -> DataFrame:
-    return df.withColumn("_text", F.coalesce(F.col("complaint_description"), F.lit("")))
+def _trimmed(c: str):
+    """Text without surrounding white space of any kind."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
-def complaint_type_model(spark: SparkSession, base_dir: str):
-    """A classifier of complaint type from description, fit on every complaint that has a type."""
-    from keyjoin.operators.text_model import canonical_label, fit_text_classifier
-
-    labelled = _with_text(complaints(spark, base_dir)).where(F.col("complaint_type").isNotNull())
-    labelled = labelled.withColumn("_type", canonical_label("complaint_type"))
-    return fit_text_classifier(labelled, "_text", "_type")
+def predict_types(complaints: DataFrame, summaries: DataFrame) -> DataFrame:
+    """``unique_key, predicted_type`` for every complaint whose type is null or blank.
 
+    Types are learnt from descriptions and summaries of all other complaints, and
+    compared in lower case without surrounding white space. Either text can be
+    missing. Without any known type there is nothing to predict, and no row.
+    """
+    from keyjoin.operators.text_model import fit_text_classifier, predict_text_class
 
-def complaint_type_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predicted complaint type, with its probability, for every complaint whose type is missing.
+    one_each = summaries.groupBy("unique_key").agg(F.max("summary").alias("summary"))
+    texts = complaints.join(one_each, "unique_key", "left").select(
+        "unique_key",
+        F.coalesce(F.lower(_trimmed("complaint_type")), F.lit("")).alias("_type"),
+        F.concat_ws(" ", "complaint_description", "summary").alias("_text"),
+    )
+    known, missing = texts.where(F.col("_type") != ""), texts.where(F.col("_type") == "")
+    types = [r[0] for r in known.select("_type").distinct().limit(2).collect()]
+    if len(types) < 2:
+        only = F.lit(types[0] if types else None).cast("string").alias("predicted_type")
+        return missing.where(F.lit(bool(types))).select("unique_key", only)
+    predicted = predict_text_class(fit_text_classifier(known, "_text", "_type"), missing, ["unique_key"])
+    return predicted.select("unique_key", F.col("predicted").alias("predicted_type"))
 
-    Types are learnt from the descriptions of all typed complaints; case and
-    blank variants of a type count as the same type.
-    """
-    from keyjoin.operators.text_model import predict_text_class
 
-    model = complaint_type_model(spark, base_dir)
-    missing = _with_text(complaints(spark, base_dir)).where(F.col("complaint_type").isNull())
-    out = predict_text_class(model, missing, ["unique_key", "complaint_description"])
-    return out.select("unique_key", "complaint_description", F.col("predicted").alias("predicted_type"), "confidence")
+def complaint_type_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The type that each untyped complaint most likely has, learnt from the texts of typed ones."""
+    return predict_types(complaints(spark, base_dir), read_table(spark, base_dir, "complaint_summaries"))
 
 
 def _status_is(name: str):

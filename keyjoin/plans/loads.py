@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from keyjoin.functions.keys import KEY
 from keyjoin.operators.joins import keyed_join
+from keyjoin.operators.sequence import with_next
 from keyjoin.operators.survivor import with_key
 from keyjoin.plans.common import MANIFEST_ORDER, TRIP_COLUMNS, TRIP_KEY, TRIP_ORDER, manifests
 from keyjoin.plans.complaints import latest_status_join
@@ -101,3 +102,33 @@ def load_trip_master(spark: SparkSession, base_dir: str, target: str) -> None:
     """Replace ``target`` with the master records of both trip feeds."""
     feeds = (read_table(spark, base_dir, name) for name in ("shipping_trips", "trip_manifests", "stations"))
     truncate_load(trip_master(*feeds), target)
+
+
+def trip_history(trips: DataFrame) -> DataFrame:
+    """Each trip key's start stations over time, one row per period of validity.
+
+    A key's state at a ``loaded_at`` is its greatest station then. A period opens
+    where the state differs from the one before it, and ends where the next opens.
+    States are compared over range partitions, so a key with most of the rows is
+    spread over many tasks.
+    """
+    state = F.struct("start_station_id", "start_station_name")
+    states = with_key(trips, TRIP_KEY).groupBy(KEY, "loaded_at").agg(F.max(state).alias("state"))
+    names = ["loaded_at", "state"]
+    # Backwards in time, the next row is the state before.
+    changes = with_next(states, KEY, [F.col("loaded_at").desc()], names).where(
+        F.col("nxt").isNull() | ~F.col("cur.state").eqNullSafe(F.col("nxt.state"))
+    )
+    periods = with_next(changes.select(KEY, "cur.*"), KEY, [F.col("loaded_at").asc()], names)
+    return periods.select(
+        f"{KEY}.*",
+        "cur.state.*",
+        F.col("cur.loaded_at").alias("valid_from"),
+        F.col("nxt.loaded_at").alias("valid_to"),
+        F.col("nxt").isNull().alias("is_current"),
+    )
+
+
+def load_trip_history(spark: SparkSession, base_dir: str, target: str) -> str | None:
+    """Replace ``target`` with the history of every trip's start station; returns the old rows' folder."""
+    return truncate_load(trip_history(read_table(spark, base_dir, "shipping_trips")), target)

@@ -26,6 +26,12 @@ it first, so it ends up with either the old or the new rows, never a part.
 ``upsert`` and ``incremental_load`` compute the new table contents from the old
 contents plus new rows and then replace the table through ``truncate_load``, so
 reruns are idempotent and a failed run leaves the old contents in place.
+
+``replace_partitions`` rewrites only some partitions. The new rows are staged and
+recorded on the table before the first partition changes, so an interrupted copy is
+finished by the next load, as above. A table made by ``create_bucketed`` is partitioned
+by a hash of its key; ``upsert`` and ``incremental_load`` then read and rewrite only the
+buckets that hold a key of the increment.
 """
 
 from __future__ import annotations
@@ -67,20 +73,31 @@ def align_to_table(df: DataFrame, table: str) -> DataFrame:
 
 
 PENDING_LOAD = "keyjoin.pending_load"
+PENDING_PARTITIONS = "keyjoin.pending_partitions"
+BUCKETS = "keyjoin.key_buckets"
+BUCKET = "key_bucket"
 # Stands between a table's first folder name and the id of the load that wrote a later one.
 LOADED = "-load-"
 
 
-def _table_property(spark: SparkSession, table: str, key: str) -> str | None:
+def table_property(spark: SparkSession, table: str, key: str) -> str | None:
+    """The value of a table property, or None."""
     for row in spark.sql(f"SHOW TBLPROPERTIES {table}").collect():
         if row[0] == key:
             return row[1]
     return None
 
 
-def _copy_into(spark: SparkSession, staged: str, table: str) -> None:
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, so that all later steps see the same rows."""
+    path = shared_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _copy_into(spark: SparkSession, staged: str, table: str, mode: str = "static") -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
     try:
         spark.read.parquet(staged).write.insertInto(table, overwrite=True)
     finally:
@@ -88,12 +105,77 @@ def _copy_into(spark: SparkSession, staged: str, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
+def partition_column(spark: SparkSession, table: str) -> str:
+    """The one column that ``table`` is partitioned by."""
+    found = [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+    if len(found) != 1:
+        raise ValueError(f"table {table!r} must have one partition column, not {found}")
+    return found[0]
+
+
+def _copy_partitions(spark: SparkSession, staged: str, table: str) -> None:
+    column = partition_column(spark, table)
+    _copy_into(spark, f"{staged}/rows", table, "dynamic")
+    filled = spark.read.parquet(f"{staged}/rows").select(F.col(column).cast("string").alias("value"))
+    # An overwrite leaves a partition without new rows as it is, so such partitions are dropped.
+    emptied = spark.read.parquet(f"{staged}/values").join(filled.distinct(), "value", "left_anti").collect()
+    if emptied:
+        specs = ", ".join(f"PARTITION ({column} = '{r['value']}')" for r in emptied)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+    spark.catalog.refreshTable(table)
+
+
+def replace_partitions(df: DataFrame, table: str, values: Sequence[str]) -> None:
+    """Replace the partitions ``values`` (as text) of ``table`` by the rows of ``df``; all others stay as they are.
+
+    ``df`` holds rows of these partitions only, and may be computed from ``table``.
+    """
+    spark = df.sparkSession
+    finish_pending_load(spark, table)
+    column = partition_column(spark, table)
+    aligned = align_to_table(df, table)
+    staging = shared_dir(spark, "staging")
+    # One partition's rows go to few files, and a large partition is still written by several tasks.
+    aligned.hint("rebalance", column).write.parquet(f"{staging}/rows")
+    spark.createDataFrame([(v,) for v in values], "value string").write.parquet(f"{staging}/values")
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{PENDING_PARTITIONS}' = '{staging}')")
+    _copy_partitions(spark, staging, table)
+    spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ('{PENDING_PARTITIONS}')")
+    _remove_dir(spark, staging)
+
+
+def create_bucketed(spark: SparkSession, table: str, ddl: str, buckets: int, location: str | None = None) -> None:
+    """Create a keyed table whose increments rewrite only the hash buckets that they touch."""
+    place = f"LOCATION '{location}'" if location else ""
+    spark.sql(
+        f"CREATE TABLE {table} ({ddl}, {BUCKET} INT) USING parquet PARTITIONED BY ({BUCKET}) {place} "
+        f"TBLPROPERTIES ('{BUCKETS}' = '{int(buckets)}')"
+    )
+
+
+def _replace_touched_buckets(fresh: DataFrame, table: str, buckets: int, keys: Sequence[str], merge) -> None:
+    """Replace each bucket with a key of ``fresh`` by ``merge(its present rows, fresh)``."""
+    spark = fresh.sparkSession
+    fresh = saved(fresh, "increment")
+    bucket = F.pmod(F.xxhash64(KEY), F.lit(buckets)).cast("int")
+    touched = [r[0] for r in with_key(fresh, keys).select(bucket).distinct().collect()]
+    if touched:
+        present = spark.table(table).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+        merged = with_key(merge(present, fresh), keys).withColumn(BUCKET, bucket).drop(KEY)
+        replace_partitions(merged, table, [str(b) for b in touched])
+
+
 def finish_pending_load(spark: SparkSession, table: str) -> bool:
     """Complete a load of ``table`` that was interrupted during its final copy.
 
     Returns True when a pending load was found and completed.
     """
-    staged = _table_property(spark, table, PENDING_LOAD)
+    staged = table_property(spark, table, PENDING_PARTITIONS)
+    if staged:
+        _copy_partitions(spark, staged, table)
+        spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ('{PENDING_PARTITIONS}')")
+        return True
+    staged = table_property(spark, table, PENDING_LOAD)
     if not staged:
         return False
     _copy_into(spark, staged, table)
@@ -159,10 +241,17 @@ def upsert(
     if not spark.catalog.tableExists(table):
         raise TableNotFound(f"target table {table!r} does not exist")
     finish_pending_load(spark, table)
-    best = one_per_key(source, keys, columns, order_by, keep_key=True)
-    kept = with_key(spark.table(table), keys).join(best.select(KEY), KEY, "left_anti")
-    merged = kept.drop(KEY).unionByName(best.drop(KEY), allowMissingColumns=True)
-    truncate_load(merged, table)
+
+    def merge(present: DataFrame, best: DataFrame) -> DataFrame:
+        kept = with_key(present, keys).join(with_key(best, keys).select(KEY), KEY, "left_anti")
+        return kept.drop(KEY).unionByName(best, allowMissingColumns=True)
+
+    best = one_per_key(source, keys, columns, order_by)
+    buckets = table_property(spark, table, BUCKETS)
+    if buckets:
+        _replace_touched_buckets(best, table, int(buckets), keys, merge)
+    else:
+        truncate_load(merge(spark.table(table), best), table)
 
 
 def _after_mark(current: DataFrame, mark_column: str):
@@ -206,6 +295,13 @@ def incremental_load(
     finish_pending_load(spark, table)
     current = spark.table(table)
     fresh = source.select(*columns).where(_after_mark(current, mark_column))
-    kept = [*columns, *(c for c in current.columns if c not in columns)]
-    merged = one_per_key(current.unionByName(fresh, allowMissingColumns=True), keys, kept, order_by)
-    truncate_load(merged, table)
+    kept = [*columns, *(c for c in current.columns if c not in (*columns, BUCKET))]
+
+    def merge(present: DataFrame, fresh: DataFrame) -> DataFrame:
+        return one_per_key(present.unionByName(fresh, allowMissingColumns=True), keys, kept, order_by)
+
+    buckets = table_property(spark, table, BUCKETS)
+    if buckets:
+        _replace_touched_buckets(fresh, table, int(buckets), keys, merge)
+    else:
+        truncate_load(merge(current, fresh), table)
