@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from keyjoin.session import shared_dir
 
 PART = "_part"
+# Bytes of a batch that goes to a Python worker. Buffers of Spark's default, 64 MB, add up to a good part of
+# an executor's memory, as each task has several.
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
 
 
 def stored(df: DataFrame, name: str, numbered: bool = False) -> DataFrame:
@@ -20,7 +23,16 @@ def stored(df: DataFrame, name: str, numbered: bool = False) -> DataFrame:
     path = shared_dir(df.sparkSession, name)
     if numbered:
         df = df.withColumn(PART, F.spark_partition_id())
-    df.write.parquet(path)
+    name, size = BATCH_BYTES
+    usual = df.sparkSession.conf.get(name, None)
+    df.sparkSession.conf.set(name, size)
+    try:
+        df.write.parquet(path)
+    finally:
+        if usual is None:
+            df.sparkSession.conf.unset(name)
+        else:
+            df.sparkSession.conf.set(name, usual)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
