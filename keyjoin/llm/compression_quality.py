@@ -29,6 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keyjoin.llm.storage import stored
 from keyjoin.sources.tables import read_table
 
 BLOCK = 1024
@@ -187,4 +188,6 @@ def document_quality(spark, base_dir: str) -> DataFrame:
 def keep_good(docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that the classifier takes for good, with the columns they came with."""
     scored = score_quality(docs, _learned(docs, base_dir), "_quality_score")
-    return scored.where(F.col("_quality_score") >= CUTOFF).select(*[docs[c] for c in docs.columns])
+    good = scored.where(F.col("_quality_score") >= CUTOFF).select(*[docs[c] for c in docs.columns])
+    # Stored here, as that sends the texts to the Python workers in small batches.
+    return stored(good, "good-texts")
