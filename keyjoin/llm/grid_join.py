@@ -128,13 +128,18 @@ def _sequence(nodes: DataFrame, directions: np.ndarray, least_cosine: float) ->
         place, f"node binary, embedding {kind}, copies long, lead array<float>, cell array<int>"
     )
     parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Ids that rise along each sorted part, and from part to part; the block is what a run of them shares.
-    row = F.monotonically_increasing_id()
+    # The id holds the partition above its lowest 33 bits, and the place in it below.
+    ordered = placed.repartitionByRange(parts, "cell", "node").sortWithinPartitions("cell", "node").drop("cell")
+    ordered = stored(ordered.withColumn("row", F.monotonically_increasing_id()), "vector-sequence")
+    part, place_in_part = F.shiftright("row", 33), F.col("row") % (1 << 33)
+    sizes = ordered.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect()
+    before = np.cumsum([0, *[r["n"] for r in sizes]]).tolist()
+    starts = nodes.sparkSession.createDataFrame([(r["part"], n) for r, n in zip(sizes, before)], "part long, start long")
+    # One row for each partition, so it is small whatever the table's size.
     return (
-        placed.repartitionByRange(parts, "cell", "node")
-        .sortWithinPartitions("cell", "node")
-        .withColumn("block", F.shiftright(row, BLOCK_BITS))
-        .drop("cell")
+        ordered.join(F.broadcast(starts), part == F.col("part"))
+        .withColumn("block", F.shiftright(F.col("start") + place_in_part, BLOCK_BITS))
+        .drop("row", "part", "start")
     )
 
 
@@ -142,24 +147,16 @@ def _near_blocks(sequence: DataFrame, leading: int, least_cosine: float) -> Data
     """Pairs ``a <= b`` of blocks whose bounding boxes are within reach of each other."""
     sides = [F.min(F.get("lead", F.lit(i))).alias(f"low{i}") for i in range(leading)]
     sides += [F.max(F.get("lead", F.lit(i))).alias(f"high{i}") for i in range(leading)]
-    # A part's blocks are numbered from 0 in the low bits; numbers without the unused bits make fewer levels.
-    low_bits = 33 - BLOCK_BITS
     boxes = stored(sequence.groupBy("block").agg(*sides), "blocks")
-    last = boxes.agg(
-        F.max(F.shiftright("block", low_bits)).alias("part"), F.max(F.col("block") % (1 << low_bits)).alias("own")
-    ).first()
-    if last["part"] is None:
-        return boxes.select(F.col("block").alias("a"), F.col("block").alias("b"))
-    each = last["own"] + 1
-    boxes = boxes.withColumn("at", F.shiftright("block", low_bits) * each + F.col("block") % (1 << low_bits))
+    last = boxes.agg(F.max("block")).first()[0] or 0
     levels = 1
-    while FANOUT**levels < (last["part"] + 1) * each:
+    while FANOUT**levels <= last:
         levels += 1
 
     def wider(level: int) -> DataFrame:
         sides = [F.min(f"low{i}").alias(f"low{i}") for i in range(leading)]
         sides += [F.max(f"high{i}").alias(f"high{i}") for i in range(leading)]
-        grouped = boxes.groupBy(F.floor(F.col("at") / FANOUT**level).alias("at")).agg(*sides)
+        grouped = boxes.groupBy(F.floor(F.col("block") / FANOUT**level).alias("at")).agg(*sides)
         return grouped.withColumn("up", F.floor(F.col("at") / FANOUT))
 
     gaps = [
@@ -176,12 +173,7 @@ def _near_blocks(sequence: DataFrame, leading: int, least_cosine: float) -> Data
             .where((F.col("x.at") <= F.col("y.at")) & (distance <= 2 - 2 * least_cosine + SLACK))
             .select(F.col("x.at").alias("a"), F.col("y.at").alias("b"))
         )
-    names = boxes.select("at", "block")
-    return (
-        pairs.join(names.select(F.col("at").alias("a"), F.col("block").alias("_a")), "a")
-        .join(names.select(F.col("at").alias("b"), F.col("block").alias("_b")), "b")
-        .select(F.col("_a").alias("a"), F.col("_b").alias("b"))
-    )
+    return pairs
 
 
 def _links(sequence: DataFrame, pairs: DataFrame, least_cosine: float) -> DataFrame:
@@ -243,7 +235,7 @@ def near_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, leading
     named = stored(rows.where(usable).mapInArrow(name, f"vec_id long, embedding {kind}, node binary"), "named-vectors")
     nodes = named.groupBy("node", "embedding").agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first_id"))
     nodes = stored(nodes, "vector-nodes")
-    sequence = stored(_sequence(nodes, _principal(nodes, size, leading), least_cosine), "vector-sequence")
+    sequence = _sequence(nodes, _principal(nodes, size, leading), least_cosine)
     pairs = stored(_near_blocks(sequence, leading, least_cosine), "near-blocks")
     links = stored(_links(sequence, pairs, least_cosine), "vector-links")
 
