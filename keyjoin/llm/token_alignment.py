@@ -26,7 +26,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,29 +47,13 @@ CUT = re.compile(r"(?<=\S) (?=\S)")
 REMEMBERED = 200_000
 # Counted pairs that are sent to every executor; some 30 bytes each.
 BROADCAST_PAIRS = 2_000_000
+# What stands for a part whose tokens spell other bytes.
+UNALIGNED = ("", 0, 0, 0, b"")
 ALIGNED = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
 )
 
 
-def char_starts(text: str) -> range | list[int]:
-    """The byte at which each character begins, and where the text ends."""
-    if text.isascii():
-        return range(len(text) + 1)
-    sizes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    return [0, *np.cumsum(1 + (sizes > 0x7F) + (sizes > 0x7FF) + (sizes > 0xFFFF)).tolist()]
-
-
-def token_ends(starts: range | list[int], spans: list[tuple[int, int]], spelled: list[bytes]) -> list[int]:
-    """The byte at which each token ends, from its span of characters or else from its own bytes."""
-    ends, last = [], 0
-    for i, (start, end) in enumerate(spans):
-        whole = start < end and (i + 1 == len(spans) or spans[i + 1][0] >= end)
-        last = starts[end] if whole else last + len(spelled[i])
-        ends.append(last)
-    return ends
-
-
 def byte_alphabet() -> dict[str, int]:
     """The byte that each character of a byte-level token stands for.
 
@@ -82,18 +65,17 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def meet(a_ids: list[int], a_ends: list[int], b_ids: list[int], b_ends: list[int]) -> tuple[list[str], list[int]]:
-    """Groups of tokens between common ends, and linked pairs of ids as ``a << 32 | b``."""
-    groups, pairs = [], []
-    i = j = first_a = first_b = 0
-    while i < len(a_ids):
-        pairs.append(a_ids[i] << 32 | b_ids[j])
-        x, y = a_ends[i], b_ends[j]
-        i, j = i + (x <= y), j + (y <= x)
-        if x == y:
-            groups.append(f"{','.join(map(str, a_ids[first_a:i]))}|{','.join(map(str, b_ids[first_b:j]))}")
-            first_a, first_b = i, j
-    return groups, pairs
+def token_ends(text: str, sizes: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """The byte of ``text`` at which each token ends; ``sizes`` are the tokens' decoded bytes.
+
+    A token ends where its span of characters does, unless it has no span or shares its
+    last character with the next token. Then its bytes tell.
+    """
+    code = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    starts = np.append(0, np.cumsum(1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)))
+    start, end = spans.T
+    whole = (start < end) & (np.append(start[1:], len(code)) >= end)
+    return np.where(whole, starts[end], np.cumsum(sizes))
 
 
 class Aligner:
@@ -115,25 +97,65 @@ class Aligner:
             else model.id_to_piece(i).replace("▁", " ").encode()
             for i in range(model.get_piece_size())
         ]
+        # Every id with each sign that can follow it in the written groups.
+        self.ids = max(len(self.a_bytes), len(self.b_bytes))
+        self.written = pa.array([f"{i}{sign}" for sign in ",|;" for i in range(self.ids)])
         self.recent: dict[str, tuple] = {}
         self.before: dict[str, tuple] = {}
 
-    def _align(self, part: str, encoded: dict) -> tuple:
-        """Groups, token counts, number of groups and linked pairs of one part; no pairs if its bytes differ."""
-        text = " " + part
-        a, b = self.bytewise.encode(text, add_special_tokens=False), encoded["ids"]
-        a_ids = a.ids
-        a_spelled, b_spelled = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b]
-        raw = text.encode()
-        if b"".join(a_spelled) != raw or b"".join(b_spelled) != raw:
-            return "", 0, 0, 0, b""
-        starts = char_starts(text)
-        # The second tokenizer adds the blank itself, so its spans begin after it.
-        b_spans = [(start + 1 if start else 0, end + 1 if end else 0) for start, end in encoded["offsets"]]
-        groups, pairs = meet(
-            a_ids, token_ends(starts, a.offsets, a_spelled), b, token_ends(starts, b_spans, b_spelled)
-        )
-        return ";".join(groups), len(a_ids), len(b), len(groups), np.array(pairs, np.int64).tobytes()
+    def _tokens(self, texts: list[str], found: list[tuple], spelled: list[bytes], shift: int) -> tuple:
+        """Ids of all texts in a row, the byte at which each token ends, and each text's number of tokens.
+
+        ``found`` has the ids and spans of each text; spans begin ``shift`` characters late.
+        """
+        counts = np.array([len(ids) for ids, _ in found])
+        ids = np.array([i for some, _ in found for i in some])
+        spans = np.array([span for _, some in found for span in some]).reshape(-1, 2)
+        # A blank put before the text by the tokenizer itself has an empty span at 0.
+        spans = np.where(spans > 0, spans + shift, 0)
+        before = np.cumsum([0, *map(len, texts[:-1])])
+        sizes = np.array([len(spelled[i]) for i in ids.tolist()])
+        return ids, token_ends("".join(texts), sizes, spans + np.repeat(before, counts)[:, None]), counts
+
+    def _align(self, parts: list[str]) -> Iterator[tuple]:
+        """For each part its groups, token counts, number of groups and linked pairs."""
+        texts = [" " + p for p in parts]
+        first = [(e.ids, e.offsets) for e in (self.bytewise.encode(t, add_special_tokens=False) for t in texts)]
+        second = [(e["ids"], e["offsets"]) for e in self.pieces.encode(parts, num_threads=1)]
+        raw = [t.encode() for t in texts]
+        same = [
+            b"".join([self.a_bytes[i] for i in a]) == text == b"".join([self.b_bytes[i] for i in b])
+            for text, (a, _), (b, _) in zip(raw, first, second)
+        ]
+        if not all(same):
+            if any(same):
+                aligned = self._align([p for p, s in zip(parts, same) if s])
+            for s in same:
+                yield next(aligned) if s else UNALIGNED
+            return
+        a, a_ends, n_a = self._tokens(texts, first, self.a_bytes, 0)
+        b, b_ends, n_b = self._tokens(texts, second, self.b_bytes, 1)
+        part_ends = np.cumsum([len(r) for r in raw])
+
+        # Between two neighbouring ends, whichever side they are of, lies one link.
+        ends = np.union1d(a_ends, b_ends)
+        pairs = (a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]).tobytes()
+        links = np.searchsorted(ends, part_ends, side="right") * 8
+
+        common = np.intersect1d(a_ends, b_ends)
+        groups = np.searchsorted(common, part_ends, side="right")
+        a_group, b_group = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
+        order = np.argsort(np.append(a_group * 2, b_group * 2 + 1), kind="stable")
+        sign = np.append(np.where(common[a_group] == a_ends, 1, 0), np.where(common[b_group] == b_ends, 2, 0))
+        words = self.written.take(pa.array((np.append(a, b) + sign * self.ids)[order]))
+        text = words.buffers()[2].to_pybytes().decode()
+        letters = np.frombuffer(words.buffers()[1], np.int32)[np.cumsum(n_a + n_b)]
+
+        columns = (n_a, n_b, np.diff(groups, prepend=0), letters, links)
+        at = link = 0
+        for count_a, count_b, count, letter, end in zip(*(c.tolist() for c in columns)):
+            yield text[at : letter - 1], count_a, count_b, count, pairs[link:end]
+            at, link = letter, end
 
     def align(self, texts: list[str | None]) -> Iterator[tuple | None]:
         """What ``_align`` returns, for each whole text; None for texts without tokens."""
@@ -153,8 +175,7 @@ class Aligner:
         names = list(new)
         for at in range(0, len(names), 10_000):
             some = names[at : at + 10_000]
-            for part, encoded in zip(some, self.pieces.encode(some, num_threads=1)):
-                known[part] = self._align(part, encoded)
+            known.update(zip(some, self._align(some)))
         for parts in cut:
             found = [known[p] for p in parts or ()]
             if not found or not all(f[1] for f in found):
@@ -186,7 +207,7 @@ def align_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
             for start, texts in text_runs(batch["text"]):
                 rows = []
                 for found in both.align(texts):
-                    groups, n_a, n_b, n_groups, raw = found or ("", 0, 0, 0, b"")
+                    groups, n_a, n_b, n_groups, raw = found or UNALIGNED
                     linked = np.frombuffer(raw, np.int64)
                     pairs, times = np.unique(linked, return_counts=True)
                     rows.append((n_a, n_b, n_groups, len(linked), groups, pairs, times.astype(np.int32)))
