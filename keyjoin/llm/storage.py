@@ -27,7 +27,8 @@ def stored(df: DataFrame, name: str, numbered: bool = False) -> DataFrame:
     usual = df.sparkSession.conf.get(name, None)
     df.sparkSession.conf.set(name, size)
     try:
-        df.write.parquet(path)
+        # Copies of whole texts take a third less room this way than with Spark's default.
+        df.write.option("compression", "zstd").parquet(path)
     finally:
         if usual is None:
             df.sparkSession.conf.unset(name)
