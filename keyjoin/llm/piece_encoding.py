@@ -6,9 +6,12 @@ part finds its best pair (the least rank, the leftmost of equals) and merges it;
 the array is compacted, and parts without a pair are done. One merge a round in
 each part keeps the order of merges that the library uses, so ids are the same.
 
+A long part without white space merges many pairs a round: all those that no
+merge still to come before them can reach, since no piece is long enough. Its
+rounds depend on what stands close together, not on its length.
+
 Characters outside the vocabulary become their UTF-8 bytes. Defined cases: null
-and empty texts have the end id alone; very long parts without white space take
-more rounds, not more memory than their length.
+and empty texts have the end id alone.
 """
 
 from __future__ import annotations
@@ -34,6 +37,16 @@ CACHED_PARTS = 1_000_000
 NO_PAIR = np.iinfo(np.int32).max
 
 
+def _least_within(values: np.ndarray, reach: int) -> np.ndarray:
+    """The least of the values at most ``reach`` places away from each."""
+    least, width = np.pad(values, reach, constant_values=np.iinfo(values.dtype).max), 1
+    while width <= 2 * reach:
+        step = min(width, 2 * reach + 1 - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return least
+
+
 class PieceCodec:
     """Vocabulary tables of one model, with the parts encoded so far."""
 
@@ -62,6 +75,7 @@ class PieceCodec:
                 )
                 if left is not None and right is not None:
                     merges[left * self.symbols + right] = i
+        self.reach = 2 * max(map(len, pieces))
         self.pairs = np.array(sorted(merges), np.int64)
         self.merged = np.array([merges[k] for k in self.pairs.tolist()], np.int64)
         self.rank = rank[self.merged]
@@ -72,28 +86,69 @@ class PieceCodec:
             self.surface[i] = bytes([value])
         self.done: dict[str, bytes] = {}
 
-    def _merge(self, parts: list[str]) -> list[bytes]:
+    def _ranked(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank of each pair of symbols, ``NO_PAIR`` if they make no piece, and the piece."""
+        key = left * self.symbols + right
+        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == key, self.rank[at], NO_PAIR), self.merged[at]
+
+    def _pairs_at(self, at: np.ndarray, symbol: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank and piece of the pairs that begin at the places ``at``; pairs do not cross parts."""
+        after = np.minimum(at + 1, len(symbol) - 1)
+        rank, piece = self._ranked(symbol[at], symbol[after])
+        return np.where((part[at] == part[after]) & (at < after), rank, NO_PAIR), piece
+
+    def _out_of_reach(self, symbol: np.ndarray, rank: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Places of pairs that merge as they are, whatever merges before them.
+
+        A merge can only touch what lies within one piece's length of the pair it
+        began with. A pair with the least rank within two such lengths is therefore
+        settled, and so are its equals there, unless the new piece at once makes a
+        pair of no higher rank with a neighbour. Then only the leftmost is settled.
+        """
+        place = np.arange(len(rank))
+        order = rank.astype(np.int64) << 32 | place
+        first = _least_within(order, self.reach)
+        free = (rank != NO_PAIR) & (first >> 32 == rank)
+        at = np.flatnonzero(free)
+        new, beside = piece[at], (symbol[np.maximum(at - 1, 0)], symbol[np.minimum(at + 2, len(symbol) - 1)])
+        nexts = (self._ranked(beside[0], new)[0], self._ranked(new, beside[1])[0], self._ranked(new, new)[0])
+        free[at] = np.minimum.reduce(nexts) > rank[at]
+        doubtful = np.where(free, np.iinfo(np.int64).max, order)
+        free &= order < _least_within(doubtful, self.reach)
+        # Of overlapping equals every second one merges, counted from the first, which must be settled too.
+        run = np.maximum.accumulate(np.where(np.append(True, rank[1:] != rank[:-1]), place, 0))
+        unsettled = np.append(0, np.cumsum(~free))
+        free &= ((place - run) % 2 == 0) & (unsettled[place] == unsettled[run])
+        return np.flatnonzero(free | ((first == order) & (rank != NO_PAIR)))
+
+    def _merge(self, parts: list[str], long: bool = False) -> list[bytes]:
         """Ids of each part, as 32-bit numbers."""
         code = np.frombuffer("".join(parts).encode("utf-32-le", "replace"), np.uint32)
         symbol = self.of_char[code]
         part = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+        rank, piece = self._pairs_at(np.arange(len(symbol)), symbol, part)
         finished = []
         while len(symbol):
-            key = symbol[:-1] * self.symbols + symbol[1:]
-            at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-            found = (self.pairs[at] == key) & (part[:-1] == part[1:])
-            rank = np.append(np.where(found, self.rank[at], NO_PAIR), NO_PAIR)
             starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
             sizes = np.diff(np.append(starts, len(part)))
             best = np.repeat(np.minimum.reduceat(rank, starts), sizes)
             open_ = best != NO_PAIR
             if not open_.all():
                 finished.append((part[~open_], symbol[~open_]))
-            hits = np.flatnonzero(open_ & (rank == best))
-            hits = hits[np.append(True, part[hits[1:]] != part[hits[:-1]])] if len(hits) else hits
-            symbol[hits] = self.merged[at[hits]]
+            if long:
+                hits = self._out_of_reach(symbol, rank, piece)
+            else:
+                hits = np.flatnonzero(open_ & (rank == best))
+                hits = hits[np.append(True, part[hits[1:]] != part[hits[:-1]])] if len(hits) else hits
+            symbol[hits] = piece[hits]
             open_[hits + 1] = False
-            symbol, part = symbol[open_], part[open_]
+            symbol, part, rank, piece = symbol[open_], part[open_], rank[open_], piece[open_]
+            # Only pairs with a new piece have changed.
+            hits = np.cumsum(open_)[hits] - 1
+            changed = np.concatenate([hits, hits[hits > 0] - 1])
+            if len(changed):
+                rank[changed], piece[changed] = self._pairs_at(changed, symbol, part)
         part, symbol = (np.concatenate(x) for x in zip(*finished))
         order = np.argsort(part, kind="stable")
         part, symbol = part[order], symbol[order]
@@ -118,9 +173,12 @@ class PieceCodec:
         cut = [PART.findall(BLANK + t.replace(" ", BLANK)) if t else [] for t in texts]
         if len(self.done) > CACHED_PARTS:
             self.done.clear()
-        new = list({p for parts in cut for p in parts if p not in self.done})
-        for i in range(0, len(new), 100_000):
-            some = new[i : i + 100_000]
+        new = {p for parts in cut for p in parts if p not in self.done}
+        long = [p for p in new if len(p) > 2 * self.reach]
+        self.done.update(zip(long, self._merge(long, long=True)) if long else ())
+        short = list(new.difference(long))
+        for i in range(0, len(short), 100_000):
+            some = short[i : i + 100_000]
             self.done.update(zip(some, self._merge(some)))
         end = np.array([self.end], np.int32).tobytes()
         for parts in cut:

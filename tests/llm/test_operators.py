@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
+import string
 from collections import Counter
 
 import numpy as np
@@ -66,6 +68,18 @@ def test_pieces_equal_the_library(spark, odd, empty):
     assert piece_encoding.encode_texts(empty).count() == 0
 
 
+def test_long_unbroken_texts_equal_the_library():
+    # Made-up strings without white space: encoded data, separators, repeated and random syllables.
+    pick = random.Random(3).choices
+    alphabets = ["ab", "-=", "aeinrst", "0123456789abcdef", string.ascii_letters + string.digits + "+/", "漢字数据获取的"]
+    texts = ["".join(pick(a, k=n)) for a in alphabets for n in (65, 300, 3000)]
+    texts += ["".join(pick(["ing", "the", "er", "==", "стал", "()"], k=n)) * 3 + "x" for n in (5, 50, 900) for _ in range(20)]
+    texts += ["=" * 5000, "ab" * 5000 + "a", "".join(pick(alphabets[4], k=400_000))]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL)
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    assert [ids.tolist() for ids in piece_encoding.codec(path).encode(texts)] == model.encode(texts, add_eos=True)
+
+
 def test_piece_counts_equal_greedy_cutting(odd, empty):
     starts, inner = ["wo", "w", "on", "one", "a"], ["r", "rd", "d", "e", "b", "ba", "1", "t"]
 
@@ -96,7 +110,7 @@ def test_the_blank_sign_alone_starts_words():
 @pytest.mark.parametrize("shards", [1, 3, 40])
 def test_shards_are_even_and_gapless(spark, odd, shards):
     hot = spark.range(500).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("doc_id"), "id")
-    for rows, key in ((hot, "doc_id"), (odd.drop("shard"), "doc_id")):
+    for rows, key in ((hot, "doc_id"), (odd, "doc_id")):
         placed = sharding.shard_rows(rows, key, shards).collect()
         slots: dict[int, list[int]] = {}
         for r in placed:
