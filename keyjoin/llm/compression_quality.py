@@ -187,7 +187,7 @@ def document_quality(spark, base_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that the classifier takes for good, with the columns they came with."""
-    scored = score_quality(docs, _learned(docs, base_dir), "_quality_score")
-    good = scored.where(F.col("_quality_score") >= CUTOFF).select(*[docs[c] for c in docs.columns])
+    column = "_".join(["quality_score", *docs.columns])
+    good = score_quality(docs, _learned(docs, base_dir), column).where(F.col(f"`{column}`") >= CUTOFF).drop(column)
     # Stored here, as that sends the texts to the Python workers in small batches.
     return stored(good, "good-texts")

@@ -144,7 +144,8 @@ def shard_rows(df: DataFrame, key: str, shards: int) -> DataFrame:
     """``df`` with ``shard`` (0 to ``shards - 1``) and ``slot``, gapless from 0 within its shard.
 
     ``df`` is written once to the shared folder; keep large columns out and join
-    them back where they are needed.
+    them back where they are needed. Its own columns ``shard`` and ``slot``, if it
+    has any, give way to the new ones.
     """
     if shards < 1:
         raise ValueError("shards must be 1 or more")
@@ -157,14 +158,17 @@ def shard_rows(df: DataFrame, key: str, shards: int) -> DataFrame:
     arcs = stored(
         table.groupBy(F.col("_arc").alias("arc"), F.col("_home").alias("home")).agg(F.count(F.lit(1)).alias("n")), "arcs"
     )
-    places = _places(arcs, shards)
+    places = _places(arcs, shards).select(F.struct("*").alias("_place"))
     numbered = number_within(table, ["_arc"], [key], "_number")
-    here = (F.col("_arc") == F.col("arc")) & (F.col("_number") >= F.col("low")) & (F.col("_number") < F.col("high"))
+    here = (F.col("_arc") == F.col("_place.arc")) & F.col("_number").between(F.col("_place.low"), F.col("_place.high") - 1)
     # At most three rows for each of the ring's points.
     return (
         numbered.join(F.broadcast(places), here)
-        .withColumn("slot", F.col("slot") + F.col("_number") - F.col("low"))
-        .select(*df.columns, "shard", "slot")
+        .select(
+            *[c for c in df.columns if c.lower() not in ("shard", "slot")],
+            "_place.shard",
+            (F.col("_place.slot") + F.col("_number") - F.col("_place.low")).alias("slot"),
+        )
     )
 
 
