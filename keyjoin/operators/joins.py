@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyjoin.functions.keys import KEY
-from keyjoin.operators.survivor import distinct_keys, one_per_key, with_key
+from keyjoin.operators.survivor import distinct_keys, one_per_key
 
 SEMI_MODES = ("matched", "left_only", "right_only")
 OUTER_MODES = ("left", "right", "full", "inner")
@@ -57,13 +57,13 @@ def keyed_join(
     right_order_by = list(right_order_by if right_order_by is not None else order_by)
     if how == "matched":
         l_best = one_per_key(left, keys, columns, order_by, key_mode, keep_key=True)
-        return l_best.join(distinct_keys(with_key(right, keys, key_mode), keys), KEY, "left_semi").drop(KEY)
+        return l_best.join(distinct_keys(right, keys, key_mode), KEY, "left_semi").drop(KEY)
     if how == "left_only":
         l_best = one_per_key(left, keys, columns, order_by, key_mode, keep_key=True)
-        return l_best.join(distinct_keys(with_key(right, keys, key_mode), keys), KEY, "left_anti").drop(KEY)
+        return l_best.join(distinct_keys(right, keys, key_mode), KEY, "left_anti").drop(KEY)
     if how == "right_only":
         r_best = one_per_key(right, keys, right_columns, right_order_by, key_mode, keep_key=True)
-        return r_best.join(distinct_keys(with_key(left, keys, key_mode), keys), KEY, "left_anti").drop(KEY)
+        return r_best.join(distinct_keys(left, keys, key_mode), KEY, "left_anti").drop(KEY)
     if how not in OUTER_MODES:
         raise ValueError(f"unknown join mode {how!r}")
 

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyjoin.functions.keys import KEY, check_columns, tuple_key
+from keyjoin.functions.keys import KEY, check_columns, text_key, tuple_key
 
 _BEST = "_survivor"
 
@@ -27,11 +27,12 @@ def with_key(df: DataFrame, keys: Sequence[str], key_mode: str = "tuple") -> Dat
 
     ``key_mode='tuple'`` gives a collision-free struct key of the parts as text;
     ``'raw'`` the same struct with the parts in their own types; ``'concat'`` the
-    unescaped ``'<a>#<b>'`` text key, collisions included. Unknown key columns raise.
+    unescaped ``'<a>#<b>'`` text key, collisions included. Unknown key columns raise,
+    and so does a column of the input that already has the key's name.
     """
-    from keyjoin.functions.keys import text_key
-
     check_columns(df, keys, "key")
+    if KEY in (c.lower() for c in df.columns):
+        raise ValueError(f"the input has a column named {KEY!r}, the name of the key; rename it first")
     if key_mode == "tuple":
         return df.withColumn(KEY, tuple_key(*keys))
     if key_mode == "raw":
@@ -56,7 +57,7 @@ def one_per_key(
     survivor, greatest first, nulls lowest; ties fall to the greatest ``columns``.
     """
     check_columns(df, list(order_by) + list(columns), "survivor")
-    keyed = df if KEY in df.columns and keep_key else with_key(df, keys, key_mode)
+    keyed = with_key(df, keys, key_mode)
     # Order fields first, then the output columns not already among them: comparing
     # a column twice cannot change the order, so each is carried once.
     fields = list(dict.fromkeys([*order_by, *columns]))
@@ -71,5 +72,4 @@ def one_per_key(
 
 def distinct_keys(df: DataFrame, keys: Sequence[str], key_mode: str = "tuple") -> DataFrame:
     """The set of keys of ``df`` as one ``join_key`` column (a partial aggregate)."""
-    keyed = df if KEY in df.columns else with_key(df, keys, key_mode)
-    return keyed.select(KEY).distinct()
+    return with_key(df, keys, key_mode).select(KEY).distinct()

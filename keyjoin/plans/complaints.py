@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyjoin.functions.days import utc_day, utc_midnight, utc_week
 from keyjoin.operators.cogroup import cogroup
 from keyjoin.operators.components import component_roots
 from keyjoin.operators.sequence import consecutive_pairs
@@ -239,7 +240,7 @@ def complaint_station_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     c = complaints(spark, base_dir).where(F.col("station_id").isNotNull())
     counts = c.groupBy(
-        F.col("station_id"), F.date_trunc("week", F.col("created_date")).alias("week_start")
+        F.col("station_id"), utc_midnight(utc_week("created_date")).alias("week_start")
     ).agg(F.count(F.lit(1)).alias("n_complaints"))
     stations = read_table(spark, base_dir, "stations").select(
         "station_id", "station_name", "city", F.lit(True).alias("_known")
@@ -276,7 +277,7 @@ def complaint_channel_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = (
         complaints(spark, base_dir)
         .groupBy(
-            F.date_trunc("week", F.col("created_date")).alias("week_start"),
+            utc_midnight(utc_week("created_date")).alias("week_start"),
             F.lower(F.btrim(F.col("channel"))).alias("channel"),
         )
         .agg(F.count(F.lit(1)).alias("n_complaints"))
@@ -323,13 +324,13 @@ def complaint_backlog_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     complaint is reduced to its last status of each day before its days are
     compared, and the running total goes over one row per day.
     """
-    created = complaints(spark, base_dir).select("unique_key", F.to_date("created_date").alias("created_day"))
+    created = complaints(spark, base_dir).select("unique_key", utc_day("created_date").alias("created_day"))
     # White space of any kind, which a plain trim would leave.
     is_closed = F.lower(F.regexp_replace("status", r"(?U)^\s+|\s+$", "")) == "closed"
     changes = (
         status_rows(spark, base_dir)
         .where(F.col("status_change_date").isNotNull())
-        .groupBy("unique_key", F.to_date("status_change_date").alias("day"))
+        .groupBy("unique_key", utc_day("status_change_date").alias("day"))
         .agg(F.max(F.struct("status_change_date", "status", is_closed.alias("closed"))).alias("last"))
         .join(created, "unique_key")
     )

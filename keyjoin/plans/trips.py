@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keyjoin.functions.days import utc_week
 from keyjoin.functions.keys import KEY, normalized_part, text_key, tuple_key
 from keyjoin.functions.render import bracketed, quoted_join
 from keyjoin.operators.cogroup import cogroup, cogroup_apply, cogroup_counts
@@ -148,7 +149,7 @@ def trip_match_text_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     order = ("loaded_at", *TRIP_COLUMNS)
     left = one_per_key(trips(spark, base_dir), TRIP_KEY, TRIP_COLUMNS, order, key_mode="concat", keep_key=True)
-    right = distinct_keys(with_key(manifests(spark, base_dir), TRIP_KEY, "concat"), TRIP_KEY)
+    right = distinct_keys(manifests(spark, base_dir), TRIP_KEY, "concat")
     return left.join(right, KEY, "left_semi").select(KEY, *TRIP_COLUMNS)
 
 
@@ -525,7 +526,7 @@ def trip_late_load_share(spark: SparkSession, base_dir: str, days: int = 7) -> D
     late = F.unix_micros("loaded_at") - F.unix_micros("start_time") > days * 86_400_000_000
     return (
         trips(spark, base_dir)
-        .groupBy("shipper_id", F.to_date(F.date_trunc("week", "start_time")).alias("week_start"))
+        .groupBy("shipper_id", utc_week("start_time").alias("week_start"))
         .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("n_late"))
         .withColumn("late_share", (F.col("n_late") / F.col("n_rows")).cast("double"))
     )

@@ -5,22 +5,9 @@ from __future__ import annotations
 import contextlib
 import io
 
-import pytest
-
 from keyjoin.plans import trips
 
 
-@pytest.fixture()
-def no_broadcast(spark):
-    keys = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    old = {k: spark.conf.get(k) for k in keys}
-    for k, v in keys.items():
-        spark.conf.set(k, v)
-    yield
-    for k, v in old.items():
-        spark.conf.set(k, v)
-
-
 def plan_text(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
