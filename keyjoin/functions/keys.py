@@ -68,3 +68,8 @@ _EDGE_BLANKS = " \t\r\n"
 def normalized_part(name: str) -> Column:
     """Key part with surrounding space, tab, CR and LF removed, upper-cased; null stays null."""
     return F.upper(F.btrim(_as_text(name), F.lit(_EDGE_BLANKS)))
+
+
+def blank_part(name: str) -> Column:
+    """Whether a key part is null, empty or only space, tab, CR and LF."""
+    return F.coalesce(F.btrim(_as_text(name), F.lit(_EDGE_BLANKS)) == "", F.lit(True))

@@ -37,7 +37,7 @@ buckets that hold a key of the increment.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -218,9 +218,30 @@ def truncate_load(df: DataFrame, table: str) -> str | None:
     if old is None:
         _replace_by_copy(aligned, table)
         return None
+    _point_at(spark, table, _write_beside(aligned, old))
+    return old
+
+
+def _write_beside(rows: DataFrame, old: str) -> str:
     new = f"{old.rstrip('/').split(LOADED)[0]}{LOADED}{uuid.uuid4().hex[:12]}"
-    aligned.write.mode("errorifexists").parquet(new)
-    _point_at(spark, table, new)
+    rows.write.mode("errorifexists").parquet(new)
+    return new
+
+
+def replace_tables(contents: Mapping[str, DataFrame]) -> dict[str, str]:
+    """Replace the rows of several plain Parquet tables; none changes before the new rows of all are written.
+
+    The tables are then switched one after another, in the order given. Returns the
+    folder of each table's old rows.
+    """
+    aligned = {table: align_to_table(df, table) for table, df in contents.items()}
+    old = {table: _switchable_location(df.sparkSession, table) for table, df in contents.items()}
+    fixed = [table for table, folder in old.items() if folder is None]
+    if fixed:
+        raise ValueError(f"tables {fixed} are partitioned, bucketed or not Parquet, so they can't be switched")
+    new = {table: _write_beside(df, old[table]) for table, df in aligned.items()}
+    for table, folder in new.items():
+        _point_at(contents[table].sparkSession, table, folder)
     return old
 
 

@@ -18,6 +18,7 @@ TABLES = [
     "trip_messages",
     "trip_join_target",
     "stations",
+    "complaint_summaries",
 ]
 
 
