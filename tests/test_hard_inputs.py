@@ -23,7 +23,7 @@ def test_a_topic_in_a_folder_keeps_first_deliveries_however_late(spark, scratch)
     table = f"{scratch}/trip_messages.parquet"
 
     def ingest():
-        topic.run_ingest(topic_stream(spark, scratch), f"{scratch}/events", f"{scratch}/bad", f"{scratch}/state")
+        topic.run_ingest(topic_stream(spark, scratch), f"{scratch}/events", f"{scratch}/state")
 
     spark.createDataFrame([message("a", 60, '{"trip_id":"A"}')], MESSAGE_SCHEMA).write.parquet(table)
     ingest()
