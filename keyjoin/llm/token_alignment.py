@@ -1,16 +1,13 @@
 """Align the tokens of two tokenizers: a byte-level BPE vocabulary and a SentencePiece model.
 
 Both encode the text with a blank before it. Where a token of each ends at the same
-byte, the text is cut into groups; two tokens are linked when they share bytes.
-
-Each library reports the characters that a token spans. These spans are the coarse
-cuts. Tokens that end inside a character have no span of their own: pieces of
-multibyte characters, and the bytes that stand for characters outside the SentencePiece
-vocabulary. Their decoded bytes tell where they end.
+byte, the text is cut into groups; two tokens are linked when they share bytes. The
+decoded bytes of its tokens tell where they end.
 
 No token of either vocabulary reaches across a single blank between two other
-characters that are not white space. Texts are cut there, and each distinct part is
-aligned once while it stays in the worker's memory.
+characters that are not white space. Texts are cut there. The distinct parts of some
+million characters of text are aligned together, as flat arrays, and kept for the next
+texts; what a text holds is put together from its parts.
 
 The second step counts, for each pair of ids, the documents that link them. The
 counted pairs are few beside the texts: at most one for each pair of ids in use. Up to
@@ -26,15 +23,17 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from keyjoin.llm.batches import text_runs
+from keyjoin.llm.byte_bpe import encode, patient_encoding
 from keyjoin.llm.storage import stored
 from keyjoin.llm.worker_state import kept
 from keyjoin.sources.tables import read_table
@@ -43,12 +42,12 @@ BYTE_VOCABULARY, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # White space beside a blank: such a text can't be cut at every blank.
 SPACED = re.compile(r"\s(?= )| (?=\s)")
 CUT = re.compile(r"(?<=\S) (?=\S)")
-# Aligned parts in a worker's memory: those in use now, and as many of before.
-REMEMBERED = 200_000
+# With more bytes of aligned parts than this in a worker's memory, only those of the latest texts are kept.
+REMEMBERED = 32 << 20
+# Characters of text that are aligned at once; a longer text is aligned whole.
+RUN = 2_000_000
 # Counted pairs that are sent to every executor; some 30 bytes each.
 BROADCAST_PAIRS = 2_000_000
-# What stands for a part whose tokens spell other bytes.
-UNALIGNED = ("", 0, 0, 0, b"")
 ALIGNED = (
     "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<int>"
 )
@@ -65,126 +64,134 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-def token_ends(text: str, sizes: np.ndarray, spans: np.ndarray) -> np.ndarray:
-    """The byte of ``text`` at which each token ends; ``sizes`` are the tokens' decoded bytes.
-
-    A token ends where its span of characters does, unless it has no span or shares its
-    last character with the next token. Then its bytes tell.
-    """
-    code = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    starts = np.append(0, np.cumsum(1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)))
-    start, end = spans.T
-    whole = (start < end) & (np.append(start[1:], len(code)) >= end)
-    return np.where(whole, starts[end], np.cumsum(sizes))
+def joined(words: pa.Array, ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """The words of all ``ids`` in a row, as one string for every ``counts`` of them."""
+    taken = words.take(pa.array(ids))
+    ends = np.append(0, np.cumsum(pc.binary_length(taken).to_numpy()))[np.append(0, np.cumsum(counts))]
+    return pa.Array.from_buffers(
+        words.type, len(counts), [None, pa.py_buffer(ends.astype(np.int32)), taken.buffers()[2] or pa.py_buffer(b"")]
+    )
 
 
 class Aligner:
     """Both tokenizers, with the parts aligned lately."""
 
     def __init__(self, folder: str):
-        self.bytewise = Tokenizer.from_file(os.path.join(folder, BYTE_VOCABULARY))
-        self.bytewise.encode_special_tokens = True
-        byte = byte_alphabet()
-        tokens = [self.bytewise.id_to_token(i) for i in range(self.bytewise.get_vocab_size())]
+        self.folder = folder
+        bytewise, byte = patient_encoding(folder, BYTE_VOCABULARY), byte_alphabet()
+        tokens = [bytewise.id_to_token(i) for i in range(bytewise.get_vocab_size())]
         # Special tokens need not be spelled in the alphabet; they never come out of a text.
-        self.a_bytes = [bytes(byte.get(c, 0) for c in t) for t in tokens]
-        self.pieces = model = sentencepiece.SentencePieceProcessor(
-            model_file=os.path.join(folder, PIECE_MODEL), return_type="offset_mapping"
-        )
-        self.b_bytes = [
+        self.a_sizes = np.array([len(bytes(byte.get(c, 0) for c in t)) for t in tokens])
+        self.pieces = model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, PIECE_MODEL))
+        b_bytes = [
             bytes([int(model.id_to_piece(i)[3:5], 16)])
             if model.is_byte(i)
             else model.id_to_piece(i).replace("▁", " ").encode()
             for i in range(model.get_piece_size())
         ]
+        self.b_bytes, self.b_sizes = pa.array(b_bytes, pa.binary()), np.array([len(b) for b in b_bytes])
         # Every id with each sign that can follow it in the written groups.
-        self.ids = max(len(self.a_bytes), len(self.b_bytes))
+        self.ids = max(len(tokens), len(b_bytes))
         self.written = pa.array([f"{i}{sign}" for sign in ",|;" for i in range(self.ids)])
-        self.recent: dict[str, tuple] = {}
-        self.before: dict[str, tuple] = {}
-
-    def _tokens(self, texts: list[str], found: list[tuple], spelled: list[bytes], shift: int) -> tuple:
-        """Ids of all texts in a row, the byte at which each token ends, and each text's number of tokens.
-
-        ``found`` has the ids and spans of each text; spans begin ``shift`` characters late.
-        """
-        counts = np.array([len(ids) for ids, _ in found])
-        ids = np.array([i for some, _ in found for i in some])
-        spans = np.array([span for _, some in found for span in some]).reshape(-1, 2)
-        # A blank put before the text by the tokenizer itself has an empty span at 0.
-        spans = np.where(spans > 0, spans + shift, 0)
-        before = np.cumsum([0, *map(len, texts[:-1])])
-        sizes = np.array([len(spelled[i]) for i in ids.tolist()])
-        return ids, token_ends("".join(texts), sizes, spans + np.repeat(before, counts)[:, None]), counts
-
-    def _align(self, parts: list[str]) -> Iterator[tuple]:
-        """For each part its groups, token counts, number of groups and linked pairs."""
-        texts = [" " + p for p in parts]
-        first = [(e.ids, e.offsets) for e in (self.bytewise.encode(t, add_special_tokens=False) for t in texts)]
-        second = [(e["ids"], e["offsets"]) for e in self.pieces.encode(parts, num_threads=1)]
-        raw = [t.encode() for t in texts]
-        same = [
-            b"".join([self.a_bytes[i] for i in a]) == text == b"".join([self.b_bytes[i] for i in b])
-            for text, (a, _), (b, _) in zip(raw, first, second)
-        ]
-        if not all(same):
-            if any(same):
-                aligned = self._align([p for p, s in zip(parts, same) if s])
-            for s in same:
-                yield next(aligned) if s else UNALIGNED
-            return
-        a, a_ends, n_a = self._tokens(texts, first, self.a_bytes, 0)
-        b, b_ends, n_b = self._tokens(texts, second, self.b_bytes, 1)
-        part_ends = np.cumsum([len(r) for r in raw])
+        self.known = self._align(pa.array([], pa.string()))
+
+    def _align(self, parts: pa.Array) -> pa.Table:
+        """For each part its token counts, number of groups, linked pairs and groups; ``same`` if it has tokens."""
+        names = parts.to_numpy(zero_copy_only=False).tolist()
+        found = self.pieces.encode(names, num_threads=1) if names else []
+        n_b = np.fromiter(map(len, found), np.int64, len(found))
+        b = np.fromiter(chain.from_iterable(found), np.int64, n_b.sum())
+        texts = pc.binary_join_element_wise("", parts, " ")
+        same = pc.equal(joined(self.b_bytes, b, n_b), texts.cast(pa.binary()))
+        b = b[np.repeat(same.to_numpy(zero_copy_only=False), n_b)]
+        texts = pc.if_else(same, texts, "")
+        part_ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+
+        # White space at the end of a part must not meet the next part's blank.
+        spaced = [i for i, p in enumerate(names) if p[0].isspace() or p[-1].isspace()]
+        cuts = np.append(0, part_ends)[sorted({0, len(names), *spaced, *(i + 1 for i in spaced)})].tolist()
+        text = (texts.buffers()[2] or b"")[:]
+        runs = (encode(str(text[i:j], "utf-8"), self.folder) for i, j in pairwise(cuts))
+        a = np.fromiter(chain.from_iterable(runs), np.int64)
 
         # Between two neighbouring ends, whichever side they are of, lies one link.
-        ends = np.union1d(a_ends, b_ends)
-        pairs = (a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]).tobytes()
-        links = np.searchsorted(ends, part_ends, side="right") * 8
-
-        common = np.intersect1d(a_ends, b_ends)
-        groups = np.searchsorted(common, part_ends, side="right")
-        a_group, b_group = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
-        order = np.argsort(np.append(a_group * 2, b_group * 2 + 1), kind="stable")
-        sign = np.append(np.where(common[a_group] == a_ends, 1, 0), np.where(common[b_group] == b_ends, 2, 0))
-        words = self.written.take(pa.array((np.append(a, b) + sign * self.ids)[order]))
-        text = words.buffers()[2].to_pybytes().decode()
-        letters = np.frombuffer(words.buffers()[1], np.int32)[np.cumsum(n_a + n_b)]
-
-        columns = (n_a, n_b, np.diff(groups, prepend=0), letters, links)
-        at = link = 0
-        for count_a, count_b, count, letter, end in zip(*(c.tolist() for c in columns)):
-            yield text[at : letter - 1], count_a, count_b, count, pairs[link:end]
-            at, link = letter, end
-
-    def align(self, texts: list[str | None]) -> Iterator[tuple | None]:
-        """What ``_align`` returns, for each whole text; None for texts without tokens."""
+        ends_a, ends_b = np.zeros((2, 1 + part_ends[-1:].sum()), bool)
+        ends_a[np.cumsum(self.a_sizes[a])] = ends_b[np.cumsum(self.b_sizes[b])] = True
+        ends = np.flatnonzero(ends_a | ends_b)
+        in_a, in_b = ends_a[ends], ends_b[ends]
+        both = in_a & in_b
+        upto_a, upto_b, upto = (np.append(0, np.cumsum(x)) for x in (in_a, in_b, both))
+        pairs = a[upto_a[:-1]] << 32 | b[upto_b[:-1]]
+
+        # In each group the tokens of the first side stand before those of the second.
+        closed_a, closed_b = (np.append(0, x[1:][both]) for x in (upto_a, upto_b))
+        words = np.empty(len(a) + len(b), np.int64)
+        words[np.arange(len(a)) + closed_b[upto[:-1][in_a]]] = a + self.ids * both[in_a]
+        words[np.arange(len(b)) + closed_a[upto[:-1][in_b] + 1]] = b + 2 * self.ids * both[in_b]
+
+        links = np.append(0, np.searchsorted(ends, part_ends, side="right"))
+        n_a, n_b, n_groups = (np.diff(x[links]) for x in (upto_a, upto_b, upto))
+        return pa.table(
+            {
+                "part": parts,
+                "same": same,
+                "n_a": n_a,
+                "n_b": n_b,
+                "n_groups": n_groups,
+                "pairs": pa.ListArray.from_arrays(links.astype(np.int32), pairs),
+                "groups": joined(self.written, words, n_a + n_b),
+            }
+        )
+
+    def _places(self, parts: pa.Array) -> np.ndarray:
+        """Where the distinct ``parts`` stand in ``known``, once the new ones are aligned."""
+        at = pc.index_in(parts, self.known["part"])
+        new = self._align(parts.filter(at.is_null()))
+        places = at.fill_null(0).to_numpy().astype(np.int64)
+        places[at.is_null().to_numpy(zero_copy_only=False)] = len(self.known) + np.arange(len(new))
+        self.known = pa.concat_tables([self.known, new]).combine_chunks()
+        if self.known.nbytes > REMEMBERED:
+            self.known, places = self.known.take(places).combine_chunks(), np.arange(len(parts))
+        return places
+
+    def align(self, texts: list[str | None]) -> list[pa.Array]:
+        """The columns of ``ALIGNED`` after the first, for whole texts."""
         cut = [
-            None if not t else CUT.split(t) if SPACED.search(t) or t[0].isspace() or t[-1] == " " else t.split(" ")
+            [] if not t else CUT.split(t) if SPACED.search(t) or t[0].isspace() or t[-1] == " " else t.split(" ")
             for t in texts
         ]
-        known, new = self.recent, {}
-        for parts in cut:
-            for part in parts or ():
-                if part not in known:
-                    found = self.before.get(part)
-                    if found is None:
-                        new[part] = None
-                    else:
-                        known[part] = found
-        names = list(new)
-        for at in range(0, len(names), 10_000):
-            some = names[at : at + 10_000]
-            known.update(zip(some, self._align(some)))
-        for parts in cut:
-            found = [known[p] for p in parts or ()]
-            if not found or not all(f[1] for f in found):
-                yield None
-                continue
-            groups, n_a, n_b, n_groups, pairs = zip(*found)
-            yield ";".join(groups), sum(n_a), sum(n_b), sum(n_groups), b"".join(pairs)
-        if len(known) > REMEMBERED:
-            self.recent, self.before = {}, known
+        parts = pa.array(chain.from_iterable(cut), pa.string()).dictionary_encode()
+        part = self._places(parts.dictionary)[parts.indices.to_numpy()]
+        known = {name: self.known[name].combine_chunks() for name in self.known.column_names}
+
+        counts = np.array([len(c) for c in cut])
+        row = np.repeat(np.arange(len(texts)), counts)
+        whole = np.ones(len(texts), bool)
+        whole[row[~known["same"].to_numpy(zero_copy_only=False)[part]]] = False
+        part, row, counts = part[whole[row]], row[whole[row]], counts * whole
+        ends = np.append(0, np.cumsum(counts))
+
+        def total(values: np.ndarray) -> np.ndarray:
+            return np.diff(np.append(0, np.cumsum(values[part]))[ends])
+
+        lists = known["pairs"].take(pa.array(part))
+        sizes = lists.value_lengths().to_numpy()
+        links = np.diff(np.append(0, np.cumsum(sizes))[ends])
+        # Row and both ids in one number, so that equal links of a row come together.
+        bits, pairs = self.ids.bit_length(), lists.flatten().to_numpy()
+        keys = np.sort(np.repeat(row, sizes) << 2 * bits | pairs >> 32 << bits | pairs & 0xFFFFFFFF)
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+        times = np.diff(first, append=len(keys)).astype(np.int32)
+        keys = keys[first]
+        starts = np.searchsorted(keys, np.arange(len(texts) + 1) << 2 * bits).astype(np.int32)
+        pairs = (keys >> bits & (1 << bits) - 1) << 32 | keys & (1 << bits) - 1
+        return [
+            *(pa.array(total(known[name].to_numpy())) for name in ("n_a", "n_b", "n_groups")),
+            pa.array(links),
+            pc.utf8_rtrim(joined(known["groups"], part, counts), ";"),
+            pa.ListArray.from_arrays(starts, pairs),
+            pa.ListArray.from_arrays(starts, times),
+        ]
 
 
 def aligner(folder: str | None = None) -> Aligner:
@@ -204,14 +211,8 @@ def align_texts(docs: DataFrame, folder: str | None = None) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(folder)
         for batch in batches:
-            for start, texts in text_runs(batch["text"]):
-                rows = []
-                for found in both.align(texts):
-                    groups, n_a, n_b, n_groups, raw = found or UNALIGNED
-                    linked = np.frombuffer(raw, np.int64)
-                    pairs, times = np.unique(linked, return_counts=True)
-                    rows.append((n_a, n_b, n_groups, len(linked), groups, pairs, times.astype(np.int32)))
-                columns = [batch["doc_id"].slice(start, len(texts)), *map(pa.array, zip(*rows))]
+            for start, texts in text_runs(batch["text"], RUN):
+                columns = [batch["doc_id"].slice(start, len(texts)), *both.align(texts)]
                 yield pa.RecordBatch.from_arrays(
                     columns, ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs", "times"]
                 )

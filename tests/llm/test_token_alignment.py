@@ -75,6 +75,15 @@ def test_forgotten_parts_are_aligned_again(monkeypatch):
     assert list(both.align(["five six seven"])) and list(both.align(["one two three", "four two"])) == first
 
 
+def test_new_parts_are_encoded_together(monkeypatch):
+    both, encode, encoded = alignment.Aligner(os.environ["TOKENIZER_DIR"]), alignment.encode, []
+    monkeypatch.setattr(alignment, "encode", lambda text, folder: encoded.append(text) or encode(text, folder))
+    words = " ".join(f"word{i}" for i in range(1000))
+    both.align([words, words])
+    both.align([words])
+    assert [text for text in encoded if text] == [f" {words}"]
+
+
 def test_empty_table_and_null_ids(spark):
     schema = "doc_id long, text string"
     for rows, expected in (([], 0), ([(None, "a"), (None, "a")], 2)):
