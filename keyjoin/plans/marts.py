@@ -14,7 +14,7 @@ split of the rows into runs gives the same table as one run over everything.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyjoin.session import shared_dir
@@ -51,8 +51,8 @@ def _versions(trips: DataFrame, complaints: DataFrame) -> DataFrame:
     return of_trips.unionByName(of_complaints).groupBy(*_KEY).agg(F.max("version").alias("version"))
 
 
-def _facts(versions: DataFrame) -> DataFrame:
-    """One row for every day and way in which a version counts, or one under ``NO_DAY``."""
+def _counts() -> Column:
+    """The kinds and days under which a row's ``version`` counts, or ``NO_DAY`` alone: an array of structs."""
 
     def counted(kind: str, station: str, time: str):
         # Days are cut in UTC, whatever the session's time zone.
@@ -64,9 +64,12 @@ def _facts(versions: DataFrame) -> DataFrame:
     of_complaint = F.array(counted("complaint", "start_station_id", "at"))
     found = F.array_compact(F.when(F.col("source") == "trip", of_trip).otherwise(of_complaint))
     nowhere = F.array(F.struct(F.lit("none").alias("kind"), F.lit(NO_DAY).alias("day")))
-    return versions.select(
-        *_KEY, "version", F.explode(F.when(F.size(found) > 0, found).otherwise(nowhere)).alias("fact")
-    ).select(*_KEY, "version", "fact.*")
+    return F.when(F.size(found) > 0, found).otherwise(nowhere)
+
+
+def _facts(versions: DataFrame) -> DataFrame:
+    """One row for every day and way in which a version counts, or one under ``NO_DAY``."""
+    return versions.select(*_KEY, "version", F.explode(_counts()).alias("fact")).select(*_KEY, "version", "fact.*")
 
 
 def station_days(facts: DataFrame) -> DataFrame:
@@ -108,18 +111,22 @@ def load_station_days(trips: DataFrame, complaints: DataFrame, facts: str, targe
 
     new = saved(_versions(trips, complaints), "versions")
     known = spark.table(facts)
-    old = known.join(new, list(_KEY), "left_semi").groupBy(*_KEY).agg(F.max("version").alias("old"))
+    # The days of the old version come along, so that the facts aren't searched for them again.
+    old = (
+        known.join(new, list(_KEY), "left_semi")
+        .groupBy(*_KEY)
+        .agg(F.max("version").alias("old"), F.collect_set("day").alias("left_days"))
+    )
     is_newer = F.col("old").isNull() | (F.col("version") > F.col("old"))
     changed = saved(new.join(old, list(_KEY), "left").where(is_newer).drop("old"), "changed-versions")
-    added = _facts(changed)
-    left_days = known.join(changed.select(*_KEY), list(_KEY), "left_semi").select("day")
+    touched = F.concat(_counts()["day"], F.coalesce("left_days", F.array().cast("array<string>")))
     # At most one value for each day that the table covers.
-    days = sorted(r["day"] for r in left_days.union(added.select("day")).distinct().collect())
+    days = sorted(r["day"] for r in changed.select(F.explode(touched).alias("day")).distinct().collect())
     if not days:
         return
     kept = known.where(F.col("day").isin(days)).join(changed.select(*_KEY), list(_KEY), "left_anti")
     record = shared_dir(spark, "pending-days")
     spark.createDataFrame([(d,) for d in days if d != NO_DAY], "day string").write.parquet(record)
     spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('{PENDING_DAYS}' = '{record}')")
-    replace_partitions(kept.unionByName(added), facts, days)
+    replace_partitions(kept.unionByName(_facts(changed)), facts, days)
     _redo_days(spark, facts, target)

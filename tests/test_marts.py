@@ -89,6 +89,25 @@ def test_any_split_into_runs_gives_the_same_days(spark, monkeypatch):
     assert content(spark, target) == expected(trips, complaints)
 
 
+def test_corrected_trip_leaves_its_old_days_without_another_search_of_the_facts(spark, monkeypatch):
+    facts, target = make(spark, "facts", marts.FACTS_DDL), make(spark, "station_days", marts.STATION_DAYS_DDL)
+    day = lambda n: dt.datetime(2026, 3, n)
+    none = spark.createDataFrame([], COMPLAINTS)
+
+    def run(*trips):
+        marts.load_station_days(spark.createDataFrame(trips, TRIPS), none, facts, target)
+
+    run(("T", None, day(1), day(1), day(2), "A", "B", 1.5), ("U", "S", day(1), day(2), None, "A", None, None))
+    plans = []
+    frame = type(none)
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or collect(df))
+    run(("T", None, day(3), day(5), None, "A", "B", 2.0))
+    monkeypatch.undo()
+    assert content(spark, target) == {("A", day(2).date(), 1, 0.0, 0, 0), ("A", day(5).date(), 1, 2.0, 0, 0)}
+    assert plans and not any(f"Relation spark_catalog.default.{facts}" in plan for plan in plans)
+
+
 def test_interrupted_copy_of_partitions_is_finished(spark, monkeypatch):
     target = make(spark, "station_days", marts.STATION_DAYS_DDL)
     day = F.lit("2026-03-01").cast("date").alias("day")
