join_input_profile: count column values in short rows

Symptom: Profiling the join's inputs spills to disk when memory is short.
Evidence: To count distinct values of all columns at once, the plan made a wide row for every value, with room for all columns and for the other counts of each; one task held up to 185 MB for 900,000 trips.
Fix: Each value becomes a short row with its column's number. Equal ones are counted together first, and all four counts of a column come from these.
Effect: at 1 GB of input CPU 552 -> 226 s, shuffle 0.67 -> 0.75 GB, spill 0.96 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 28 -> 8 s, peak JVM execution memory of a task 952 -> 436 MB; at 6 GB of input CPU 2460 -> 778 s, shuffle 3.89 -> 4.41 GB, spill 5.94 -> 0.00 GB, read 3.46 -> 3.46 GB, longest task 45 -> 11 s, peak JVM execution memory of a task 1476 -> 805 MB; with hot keys, at 1 GB of input CPU 502 -> 214 s, shuffle 0.67 -> 0.75 GB, spill 0.96 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 28 -> 7 s, peak JVM execution memory of a task 919 -> 436 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyjoin.functions.keys import KEY
@@ -44,20 +44,43 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
 
     A text is padded when it starts or ends with a space, tab, CR or LF; the count
     is null for columns of other types. An empty table gives counts of 0.
+
+    Every value becomes a short row of its own, and equal ones are counted together,
+    so a task never holds whole rows with the counts of all columns.
     """
-    def counts(name: str, type_name: str):
-        c = F.col(f"`{name}`")
-        padded = F.count_if(F.btrim(c, F.lit(" \t\r\n")) != c) if type_name == "string" else F.lit(None).cast("long")
+    # One field for each type, so that values are compared as what they are.
+    fields = {type_name: f"v{i}" for i, type_name in enumerate(dict.fromkeys(t for _, t in df.dtypes))}
+
+    def cell(position: int, name: str, type_name: str) -> Column:
+        typed = [(F.col(f"`{name}`") if t == type_name else F.lit(None).cast(t)).alias(f) for t, f in fields.items()]
+        return F.struct(F.lit(position).alias("position"), *typed)
+
+    cells = df.select(F.inline(F.array(*[cell(i, *column) for i, column in enumerate(df.dtypes)])))
+    values = cells.groupBy("position", *fields.values()).agg(F.count(F.lit(1)).alias("n"))
+    is_null = reduce(Column.__and__, [F.col(f).isNull() for f in fields.values()])
+    text = F.col(fields["string"]) if "string" in fields else F.lit(None).cast("string")
+    counted = values.groupBy("position").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(is_null, F.col("n"))).alias("n_nulls"),
+        F.count_if(~is_null).alias("n_distinct"),
+        F.sum(F.when(F.btrim(text, F.lit(" \t\r\n")) != text, F.col("n"))).alias("n_padded"),
+    )
+
+    def counts(position: int, name: str, type_name: str) -> Column:
+        def found(count: str) -> Column:
+            return F.coalesce(F.max(F.when(F.col("position") == position, F.col(count))), F.lit(0)).alias(count)
+
         return F.struct(
             F.lit(table_name).alias("table_name"),
             F.lit(name).alias("column_name"),
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_if(c.isNull()).alias("n_nulls"),
-            F.count_distinct(c).alias("n_distinct"),
-            padded.alias("n_padded"),
+            found("n_rows"),
+            found("n_nulls"),
+            found("n_distinct"),
+            found("n_padded") if type_name == "string" else F.lit(None).cast("long").alias("n_padded"),
         )
 
-    return df.agg(F.array(*[counts(*column) for column in df.dtypes]).alias("columns")).select(F.inline("columns"))
+    columns = [counts(i, *column) for i, column in enumerate(df.dtypes)]
+    return counted.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def join_input_profile(spark: SparkSession, base_dir: str) -> DataFrame:

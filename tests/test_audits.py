@@ -17,6 +17,16 @@ def test_column_profile(spark):
     assert sorted(tuple(r)[1:] for r in empty) == [("n.o", 0, 0, 0, None), ("name", 0, 0, 0, 0)]
 
 
+def test_column_profile_counts_values_of_each_type_in_short_rows(spark):
+    rows = [(0.0, datetime(2026, 1, 1), None, "1"), (-0.0, datetime(2026, 1, 1), None, "1 "), (float("nan"), None, None, None)]
+    df = spark.createDataFrame([*rows, *rows], "d double, at timestamp, nothing int, s string")
+    profile = column_profile(df, "t")
+    got = {r["column_name"]: tuple(r)[2:] for r in profile.collect()}
+    assert got == {"d": (6, 0, 2, None), "at": (6, 2, 1, None), "nothing": (6, 6, 0, None), "s": (6, 2, 2, 2)}
+    # Expanded rows would carry every column, and the counts of all of them, for each single value.
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+
+
 def test_trip_master(spark):
     day = lambda n: datetime(2026, 1, n)
     trips = spark.createDataFrame(
